@@ -17,6 +17,7 @@ from basketlab.operators.naming import name_arrays
 from basketlab.operators.naming import named_baskets as name_baskets
 from basketlab.operators.ranking import rank_rows, top_rows
 from basketlab.plans.basket_job import itemset_order, name_rules
+from basketlab.plans.itemset_sql import itemset_ctes, itemsets_sql
 from basketlab.sources.tables import read_order_lines, read_orders, read_products
 
 MIN_SUPPORT = 0.01
@@ -189,3 +190,212 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = approx_ops.sample_orders(lines, fraction)
     itemsets, n = mining.mine(basket_ops.build_baskets(sample), MIN_SUPPORT)
     return mining.with_support(itemsets, n).select("items", "support")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests as an independent statement of what each report returns.
+
+DISTINCT_ORDERS_SQL = "SELECT DISTINCT order_id FROM order_products_prior"
+
+BASKETS_SQL = """
+SELECT order_id,
+       coalesce(list(DISTINCT product_id ORDER BY product_id)
+                FILTER (WHERE product_id IS NOT NULL), [])::BIGINT[] AS items
+FROM order_products_prior GROUP BY order_id
+"""
+
+BASKET_LISTS_SQL = """
+SELECT order_id,
+       coalesce(list(product_id ORDER BY add_to_cart_order, product_id)
+                FILTER (WHERE product_id IS NOT NULL), [])::BIGINT[] AS items
+FROM order_products_prior GROUP BY order_id
+"""
+
+FIRST_ORDERS_SQL = """
+SELECT * FROM order_products_prior
+WHERE order_id IN (SELECT DISTINCT order_id FROM order_products_prior
+                   WHERE order_id IS NOT NULL ORDER BY order_id LIMIT 5000)
+"""
+
+FIRST_LINES_SQL = """
+SELECT * FROM order_products_prior
+ORDER BY order_id NULLS FIRST, add_to_cart_order NULLS FIRST, product_id NULLS FIRST
+LIMIT 100000
+"""
+
+NAMED_BASKETS_SQL = """
+WITH p AS (SELECT DISTINCT order_id, product_id FROM order_products_prior)
+SELECT p.order_id,
+       coalesce(string_agg(coalesce(pr.product_name, p.product_id::VARCHAR), ', '
+                           ORDER BY p.product_id) FILTER (WHERE p.product_id IS NOT NULL), '')
+         AS items_named
+FROM p LEFT JOIN products pr ON pr.product_id = p.product_id
+GROUP BY p.order_id
+"""
+
+RENDERED_BASKETS_SQL = """
+SELECT order_id,
+       '[' || coalesce(string_agg(product_id::VARCHAR, ', ' ORDER BY product_id)
+                       FILTER (WHERE product_id IS NOT NULL), '') || ']' AS items_text
+FROM (SELECT DISTINCT order_id, product_id FROM order_products_prior) GROUP BY order_id
+"""
+
+BASKET_SIZE_HISTOGRAM_SQL = """
+SELECT basket_size::INTEGER AS basket_size, count(*)::BIGINT AS orders
+FROM (SELECT order_id, count(DISTINCT product_id) AS basket_size
+      FROM order_products_prior GROUP BY order_id)
+GROUP BY basket_size
+"""
+
+FREQUENT_ITEMSETS_SQL = itemsets_sql(MIN_SUPPORT)
+
+ITEMSET_SUPPORT_SQL = (
+    itemset_ctes(MIN_SUPPORT)
+    + "\nSELECT items::BIGINT[] AS items, freq::BIGINT AS freq, freq / (SELECT n FROM nb) AS support"
+    " FROM itemsets"
+)
+
+ITEMSETS_BY_FREQ_SQL = (
+    itemset_ctes(MIN_SUPPORT)
+    + "\nSELECT items::BIGINT[] AS items, freq::BIGINT AS freq,"
+    " row_number() OVER (ORDER BY freq DESC, items ASC)::INTEGER AS rank FROM itemsets"
+)
+
+ITEMSETS_BY_SIZE_SQL = (
+    itemset_ctes(MIN_SUPPORT)
+    + "\nSELECT len(items)::INTEGER AS size, count(*)::BIGINT AS itemsets FROM itemsets GROUP BY 1"
+)
+
+
+def named_sql(expr: str, alias: str) -> str:
+    """A correlated label of the id list ``expr``: names in id order, digits when unknown."""
+    return (
+        f"(SELECT coalesce(string_agg(coalesce(pr.product_name, u.id::VARCHAR), ', ' ORDER BY u.id), '')"
+        f" FROM (SELECT unnest({expr}) AS id) u LEFT JOIN products pr ON pr.product_id = u.id)"
+        f" AS {alias}"
+    )
+
+
+TOP_ITEMSETS_SQL = (
+    itemset_ctes(MIN_SUPPORT)
+    + ", top AS (SELECT items, freq / (SELECT n FROM nb) AS support,"
+    " row_number() OVER (ORDER BY freq / (SELECT n FROM nb) DESC, items ASC) AS rank FROM itemsets)"
+    "\nSELECT rank::INTEGER AS rank, items::BIGINT[] AS items, support, "
+    + named_sql("items", "items_named")
+    + " FROM top WHERE rank <= 10"
+)
+
+CONFIDENCE_RULES_CTE = """,
+rules AS (
+  SELECT list_filter(x.items, lambda e: e <> c.item) AS antecedent, [c.item] AS consequent,
+         x.freq AS freq_x
+  FROM itemsets x, unnest(x.items) AS c(item)
+  WHERE len(x.items) >= 2),
+scored AS (
+  SELECT r.antecedent, r.consequent, r.freq_x / a.freq AS confidence,
+         (r.freq_x / a.freq) / (c.freq / (SELECT n FROM nb)) AS lift,
+         r.freq_x / (SELECT n FROM nb) AS support
+  FROM rules r JOIN itemsets a ON a.items = r.antecedent JOIN itemsets c ON c.items = r.consequent)
+"""
+
+CONFIDENCE_RULES_SQL = (
+    itemset_ctes(MIN_SUPPORT)
+    + CONFIDENCE_RULES_CTE
+    + "SELECT antecedent::BIGINT[] AS antecedent, consequent::BIGINT[] AS consequent,"
+    " confidence, lift, support FROM scored WHERE confidence >= 0.1::DOUBLE"
+)
+
+TOP_RULES_BY_LIFT_SQL = (
+    itemset_ctes(MIN_SUPPORT)
+    + CONFIDENCE_RULES_CTE
+    + ", ranked AS (SELECT *, row_number() OVER (ORDER BY lift DESC, confidence DESC,"
+    " antecedent ASC, consequent ASC) AS rank FROM scored WHERE confidence >= 0.1::DOUBLE)"
+    "\nSELECT rank::INTEGER AS rank, antecedent::BIGINT[] AS antecedent,"
+    " consequent::BIGINT[] AS consequent, confidence, lift, "
+    + named_sql("antecedent", "antecedent_named")
+    + ", "
+    + named_sql("consequent", "consequent_named")
+    + " FROM ranked WHERE rank <= 20"
+)
+
+_SPLITS_CTE = """,
+splits AS (
+  SELECT list_filter(x.items, lambda e, i: ((m.mask >> (i - 1)) & 1) = 1) AS antecedent,
+         list_filter(x.items, lambda e, i: ((m.mask >> (i - 1)) & 1) = 0) AS consequent,
+         x.freq AS freq_x
+  FROM itemsets x, generate_series(1, (1 << len(x.items)) - 2) AS m(mask)
+  WHERE len(x.items) >= 2),
+kept AS (
+  SELECT s.antecedent, s.consequent, s.freq_x, a.freq AS freq_a, c.freq AS freq_c,
+         (SELECT n FROM nb) AS n
+  FROM splits s JOIN itemsets a ON a.items = s.antecedent JOIN itemsets c ON c.items = s.consequent
+  WHERE s.freq_x::HUGEINT * (SELECT n FROM nb)::HUGEINT >= a.freq::HUGEINT * c.freq::HUGEINT)
+"""
+
+LIFT_RULES_SQL = (
+    itemset_ctes(MIN_SUPPORT)
+    + _SPLITS_CTE
+    + "SELECT antecedent::BIGINT[] AS antecedent, consequent::BIGINT[] AS consequent,"
+    " freq_x / n AS support, freq_x / freq_a AS confidence, freq_x * n / (freq_a * freq_c) AS lift"
+    " FROM kept"
+)
+
+_MEASURES_SELECT = """
+SELECT antecedent::BIGINT[] AS antecedent, consequent::BIGINT[] AS consequent,
+       a AS antecedent_support, c AS consequent_support, u AS support, u / a AS confidence,
+       u / (a * c) AS lift, 1.0::DOUBLE AS representativity, u - a * c AS leverage,
+       CASE WHEN freq_x = freq_a THEN 'Infinity'::DOUBLE ELSE (1 - c) / (1 - u / a) END AS conviction,
+       CASE WHEN greatest(u * (1 - a), a * (c - u)) = 0 THEN 0.0
+            ELSE (u - a * c) / greatest(u * (1 - a), a * (c - u)) END AS zhangs_metric,
+       u / (a + c - u) AS jaccard,
+       CASE WHEN c = 1 THEN 0.0 ELSE (u / a - c) / (1 - c) END AS certainty,
+       (u / a + u / c) / 2 AS kulczynski
+"""
+
+RULE_MEASURES_SQL = (
+    itemset_ctes(MIN_SUPPORT)
+    + _SPLITS_CTE
+    + ", m AS (SELECT *, freq_a / n AS a, freq_c / n AS c, freq_x / n AS u FROM kept)"
+    + _MEASURES_SELECT
+    + " FROM m"
+)
+
+PRODUCT_SUPPORT_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_products_prior WHERE product_id IS NOT NULL),
+nb AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM order_products_prior),
+c AS (SELECT product_id, count(*) AS baskets FROM b GROUP BY product_id)
+SELECT c.product_id, c.baskets::BIGINT AS baskets, c.baskets / (SELECT n FROM nb) AS support,
+       p.product_name
+FROM c LEFT JOIN products p USING (product_id)
+"""
+
+PRODUCT_REORDER_RATE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_products_prior WHERE product_id IS NOT NULL)
+SELECT product_id, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE reordered = 1)::BIGINT AS reordered_lines,
+       CASE WHEN count(reordered) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE reordered = 1))::DOUBLE / count(reordered) END AS reorder_rate
+FROM d GROUP BY product_id
+"""
+
+PRODUCT_PAIR_AFFINITY_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_products_prior WHERE product_id IS NOT NULL),
+nb AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM order_products_prior),
+thr AS (SELECT 0.001::DOUBLE * n AS t FROM nb),
+f1 AS (SELECT product_id, count(*) AS freq FROM b GROUP BY 1 HAVING count(*) >= (SELECT t FROM thr)),
+b1 AS (SELECT b.* FROM b SEMI JOIN f1 USING (product_id)),
+pairs AS (SELECT x.product_id AS product_x, y.product_id AS product_y, count(*) AS freq
+          FROM b1 x JOIN b1 y ON x.order_id = y.order_id AND x.product_id < y.product_id
+          GROUP BY 1, 2 HAVING count(*) >= (SELECT t FROM thr))
+SELECT product_x, product_y, pairs.freq::BIGINT AS freq, pairs.freq / (SELECT n FROM nb) AS support,
+       pairs.freq / fx.freq AS confidence_xy, pairs.freq / fy.freq AS confidence_yx,
+       pairs.freq * (SELECT n FROM nb) / (fx.freq * fy.freq) AS lift
+FROM pairs JOIN f1 fx ON fx.product_id = product_x JOIN f1 fy ON fy.product_id = product_y
+"""
+
+APPROX_PRODUCT_SUPPORT_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_products_prior WHERE product_id IS NOT NULL),
+nb AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM order_products_prior)
+SELECT product_id, count(*) / (SELECT n FROM nb) AS support FROM b GROUP BY product_id
+HAVING count(*) / (SELECT n FROM nb) >= 0.01::DOUBLE
+"""

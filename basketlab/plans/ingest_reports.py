@@ -39,3 +39,28 @@ def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed catalog with names kept byte for byte; rows without an id are quarantined."""
     table, quarantine = _paths(spark, "products")
     return ingest(read_products(spark, data_dir), PRODUCT_RULES, table, quarantine, dedupe=False).valid
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+INGEST_ORDERS_SQL = """
+SELECT DISTINCT * FROM shop_orders
+WHERE order_id IS NOT NULL AND user_id IS NOT NULL AND eval_set IN ('prior', 'train', 'test')
+  AND order_number >= 1 AND order_dow BETWEEN 0 AND 6 AND order_hour_of_day BETWEEN 0 AND 23
+  AND (days_since_prior_order IS NULL
+       OR (NOT isnan(days_since_prior_order) AND days_since_prior_order BETWEEN 0 AND 30))
+"""
+
+
+def _lines_sql(table: str) -> str:
+    return (
+        f"SELECT DISTINCT * FROM {table} WHERE order_id IS NOT NULL AND product_id IS NOT NULL"
+        " AND add_to_cart_order >= 1 AND (reordered IS NULL OR reordered IN (0, 1))"
+    )
+
+
+INGEST_ORDER_PRODUCTS_PRIOR_SQL = _lines_sql("order_products_prior")
+
+INGEST_ORDER_PRODUCTS_TRAIN_SQL = _lines_sql("order_products_train")
+
+INGEST_PRODUCTS_SQL = "SELECT * FROM products WHERE product_id IS NOT NULL"

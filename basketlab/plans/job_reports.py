@@ -10,7 +10,10 @@ from basketlab.operators.baskets import build_baskets
 from basketlab.operators.features import user_features
 from basketlab.operators.mining import confidence_rules, mine
 from basketlab.plans.basket_job import basket_analysis, support_analysis
+from basketlab.plans.basket_reports import CONFIDENCE_RULES_CTE, RULE_MEASURES_SQL, named_sql
+from basketlab.plans.itemset_sql import itemset_ctes
 from basketlab.plans.segment_job import segment_customers
+from basketlab.plans.segment_reports import USER_FEATURES_SQL
 from basketlab.sources.csv_io import read_csv
 from basketlab.sources.tables import read_order_lines, read_orders, read_products
 from basketlab.workspace import work_path
@@ -119,3 +122,77 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(n_rules).cast("bigint").alias("rules"),
         "clustered_users",
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_SAMPLE_LINES = (
+    "(SELECT * FROM order_products_prior WHERE order_id IN (SELECT DISTINCT order_id"
+    " FROM order_products_prior WHERE order_id IS NOT NULL ORDER BY order_id LIMIT 5000))"
+)
+
+BASKET_ANALYSIS_ITEMSETS_SQL = (
+    itemset_ctes(0.01)
+    + "\nSELECT items::BIGINT[] AS items, freq::BIGINT AS freq, "
+    + named_sql("items", "items_named")
+    + " FROM itemsets"
+)
+
+BASKET_ANALYSIS_SAMPLED_SQL = (
+    itemset_ctes(0.02, _SAMPLE_LINES)
+    + "\nSELECT items::BIGINT[] AS items, freq::BIGINT AS freq, "
+    + named_sql("items", "items_named")
+    + " FROM itemsets"
+)
+
+BASKET_ANALYSIS_RULES_SQL = (
+    itemset_ctes(0.01)
+    + CONFIDENCE_RULES_CTE
+    + "SELECT antecedent::BIGINT[] AS antecedent, consequent::BIGINT[] AS consequent,"
+    " confidence, lift, support, "
+    + named_sql("antecedent", "antecedent_named")
+    + ", "
+    + named_sql("consequent", "consequent_named")
+    + " FROM scored WHERE confidence >= 0.1::DOUBLE"
+)
+
+EXPORT_ITEMSETS_CSV_SQL = (
+    "SELECT '[' || array_to_string(items, ', ') || ']' AS items, freq, items_named FROM ("
+    + BASKET_ANALYSIS_ITEMSETS_SQL
+    + ")"
+)
+
+EXPORT_RULES_CSV_SQL = (
+    "SELECT '[' || array_to_string(antecedent, ', ') || ']' AS antecedent,"
+    " '[' || array_to_string(consequent, ', ') || ']' AS consequent,"
+    " confidence, lift, support, antecedent_named, consequent_named FROM ("
+    + BASKET_ANALYSIS_RULES_SQL
+    + ")"
+)
+
+LOCAL_BASKET_ITEMSETS_SQL = (
+    itemset_ctes(0.01)
+    + "\nSELECT items::BIGINT[] AS items, freq / (SELECT n FROM nb) AS support, "
+    + named_sql("items", "items_named")
+    + " FROM itemsets"
+)
+
+LOCAL_BASKET_RULES_SQL = (
+    "SELECT *, "
+    + named_sql("antecedent", "antecedent_named")
+    + ", "
+    + named_sql("consequent", "consequent_named")
+    + " FROM ("
+    + RULE_MEASURES_SQL
+    + ")"
+)
+
+RUN_COUNTS_SQL = (
+    itemset_ctes(0.01)
+    + CONFIDENCE_RULES_CTE
+    + f""", users AS ({USER_FEATURES_SQL})
+SELECT (SELECT n FROM nb)::BIGINT AS baskets, (SELECT count(*) FROM itemsets)::BIGINT AS itemsets,
+       (SELECT count(*) FROM scored WHERE confidence >= 0.1::DOUBLE)::BIGINT AS rules,
+       (SELECT count(*) FROM users)::BIGINT AS clustered_users
+"""
+)

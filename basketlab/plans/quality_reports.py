@@ -26,3 +26,32 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def misfiled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of prior lines that are unknown or not prior orders."""
     return quality.misfiled_lines(read_orders(spark, data_dir), read_order_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+ORDERS_WITHOUT_LINES_SQL = """
+SELECT DISTINCT o.order_id, o.user_id FROM shop_orders o
+ANTI JOIN order_products_prior l ON l.order_id = o.order_id
+WHERE o.eval_set = 'prior'
+"""
+
+ORPHAN_PRODUCT_LINES_SQL = """
+SELECT l.product_id, count(*)::BIGINT AS lines, count(DISTINCT l.order_id)::BIGINT AS orders
+FROM order_products_prior l ANTI JOIN products p ON p.product_id = l.product_id
+WHERE l.product_id IS NOT NULL GROUP BY l.product_id
+"""
+
+REPEATED_LINES_SQL = """
+SELECT order_id, product_id, add_to_cart_order, reordered, count(*)::BIGINT AS copies
+FROM order_products_prior GROUP BY ALL HAVING count(*) >= 2
+"""
+
+MISFILED_LINES_SQL = """
+WITH per_order AS (SELECT order_id, count(*) AS lines FROM order_products_prior GROUP BY order_id),
+known AS (SELECT DISTINCT order_id, eval_set FROM shop_orders)
+SELECT p.order_id, CASE WHEN k.order_id IS NULL THEN 'missing' ELSE 'not prior' END AS reason,
+       k.eval_set, p.lines::BIGINT AS lines
+FROM per_order p LEFT JOIN known k USING (order_id)
+WHERE k.order_id IS NULL OR k.eval_set IS NULL OR k.eval_set <> 'prior'
+"""

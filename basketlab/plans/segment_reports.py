@@ -199,3 +199,102 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     order_cluster, lines = _segment_orders(spark, data_dir)
     group_baskets = order_products(lines).join(order_cluster, "order_id")
     return top_products_per_group(group_baskets, read_products(spark, data_dir), "cluster", 10)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests as an independent statement of what each report returns.
+
+PRIOR_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders WHERE eval_set = 'prior'"
+
+ORDER_SUMMARY_SQL = """
+SELECT order_id, count(product_id)::BIGINT AS item_count, sum(reordered)::BIGINT AS reordered_sum
+FROM (SELECT DISTINCT * FROM order_products_prior) GROUP BY order_id
+"""
+
+ORDERS_WITH_SUMMARY_SQL = f"""
+SELECT o.*, s.item_count, s.reordered_sum
+FROM ({PRIOR_ORDERS_SQL}) o JOIN ({ORDER_SUMMARY_SQL}) s USING (order_id)
+"""
+
+USER_FEATURES_RAW_SQL = f"""
+SELECT user_id, count(*)::BIGINT AS total_orders, avg(item_count)::DOUBLE AS avg_basket_size,
+       CASE WHEN sum(item_count) = 0 THEN NULL
+            ELSE sum(reordered_sum)::DOUBLE / sum(item_count) END AS reorder_rate,
+       avg(days_since_prior_order)::DOUBLE AS avg_days_since_prior_order
+FROM ({ORDERS_WITH_SUMMARY_SQL}) GROUP BY user_id
+"""
+
+USER_FEATURES_SQL = f"""
+SELECT * FROM ({USER_FEATURES_RAW_SQL})
+WHERE user_id IS NOT NULL AND total_orders IS NOT NULL
+  AND avg_basket_size IS NOT NULL AND NOT isnan(avg_basket_size)
+  AND reorder_rate IS NOT NULL AND NOT isnan(reorder_rate)
+  AND avg_days_since_prior_order IS NOT NULL AND NOT isnan(avg_days_since_prior_order)
+"""
+
+
+def _standardize_sql(deviation: str) -> str:
+    cols = ["total_orders", "avg_basket_size", "reorder_rate", "avg_days_since_prior_order"]
+    stats = ", ".join(f"avg({c}) AS m_{c}, {deviation}({c}) AS s_{c}" for c in cols)
+    zs = ", ".join(
+        f"CASE WHEN coalesce(s_{c}, 0) = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS z_{c}"
+        for c in cols
+    )
+    return (
+        f"WITH f AS ({USER_FEATURES_SQL}), s AS (SELECT {stats} FROM f)\n"
+        f"SELECT user_id, {zs} FROM f, s"
+    )
+
+
+STANDARDIZE_SAMPLE_SQL = _standardize_sql("stddev_samp")
+
+STANDARDIZE_POPULATION_SQL = _standardize_sql("stddev_pop")
+
+_FIXED_ASSIGNMENT_CTE = f"""
+WITH z AS ({STANDARDIZE_SAMPLE_SQL}),
+c AS (SELECT (row_number() OVER (ORDER BY user_id) - 1)::INTEGER AS j, * FROM z
+      ORDER BY user_id LIMIT 4),
+d AS (SELECT z.user_id, c.j,
+             (z.z_total_orders - c.z_total_orders) * (z.z_total_orders - c.z_total_orders)
+           + (z.z_avg_basket_size - c.z_avg_basket_size) * (z.z_avg_basket_size - c.z_avg_basket_size)
+           + (z.z_reorder_rate - c.z_reorder_rate) * (z.z_reorder_rate - c.z_reorder_rate)
+           + (z.z_avg_days_since_prior_order - c.z_avg_days_since_prior_order)
+             * (z.z_avg_days_since_prior_order - c.z_avg_days_since_prior_order) AS distance
+      FROM z, c),
+a AS (SELECT user_id, j AS cluster, distance FROM
+        (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY distance, j) AS r FROM d)
+      WHERE r = 1)
+"""
+
+ASSIGN_FIXED_CENTRES_SQL = _FIXED_ASSIGNMENT_CTE + "SELECT user_id, cluster, distance FROM a"
+
+CLUSTER_SIZES_SQL = _FIXED_ASSIGNMENT_CTE + "SELECT cluster, count(*)::BIGINT AS users FROM a GROUP BY cluster"
+
+CLUSTER_PROFILES_SQL = (
+    _FIXED_ASSIGNMENT_CTE
+    + f""", f AS ({USER_FEATURES_SQL})
+SELECT cluster, avg(total_orders)::DOUBLE AS avg_total_orders, avg(avg_basket_size) AS avg_basket_size,
+       avg(reorder_rate) AS reorder_rate, avg(avg_days_since_prior_order) AS avg_days_since_prior_order
+FROM a JOIN f USING (user_id) GROUP BY cluster
+"""
+)
+
+_SEGMENT_BASKETS_CTE = (
+    _FIXED_ASSIGNMENT_CTE
+    + """, oc AS (SELECT DISTINCT o.order_id, a.cluster FROM shop_orders o JOIN a USING (user_id)
+             WHERE o.eval_set = 'prior'),
+sb AS (SELECT DISTINCT oc.cluster, l.order_id, l.product_id
+       FROM order_products_prior l JOIN oc USING (order_id))
+"""
+)
+
+SEGMENT_TOP_PRODUCTS_SQL = (
+    _SEGMENT_BASKETS_CTE
+    + """, cnt AS (SELECT cluster, product_id, count(*) AS baskets FROM sb
+             WHERE product_id IS NOT NULL GROUP BY 1, 2),
+rk AS (SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY baskets DESC, product_id) AS rank
+       FROM cnt)
+SELECT cluster, rank::INTEGER AS rank, product_id, baskets::BIGINT AS baskets, p.product_name
+FROM rk LEFT JOIN products p USING (product_id) WHERE rank <= 10
+"""
+)
