@@ -399,3 +399,8 @@ nb AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM order_products_prior)
 SELECT product_id, count(*) / (SELECT n FROM nb) AS support FROM b GROUP BY product_id
 HAVING count(*) / (SELECT n FROM nb) >= 0.01::DOUBLE
 """
+
+PRODUCT_BASKETS_SQL = """
+SELECT product_id, count(DISTINCT order_id)::BIGINT AS baskets FROM order_products_prior
+WHERE product_id IS NOT NULL GROUP BY product_id
+"""

@@ -9,7 +9,6 @@ a fresh temporary one, so that tests and laptop runs work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -19,15 +18,21 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local one only in local mode."""
+    """The shared folder named by ``spark.checkpoint.dir``; a fresh local one only in local mode.
+
+    The configured folder itself (not the per-application subfolder Spark makes
+    for RDD checkpoints) is returned, so job outputs and stream checkpoints keep
+    their place across applications and a restarted stream resumes.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all "
@@ -37,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if app not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="basketlab-")
     sc.setCheckpointDir(_LOCAL_ROOTS[app])
-    return sc.getCheckpointDir().rstrip("/")
+    return _LOCAL_ROOTS[app]
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -57,11 +62,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder; survives the loss of executors."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.isdir(path.removeprefix("file:"))
