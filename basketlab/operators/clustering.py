@@ -10,6 +10,7 @@ join nor a shuffle.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -180,12 +181,14 @@ def fit_kmeans_restarts(
 ) -> tuple[KMeansFit, list[float]]:
     """``n_init`` runs from seeds ``seed, seed+1, ...``; the least within-cluster cost wins.
 
-    The vectors are cached once and shared by all runs. Returns the best fit and
-    the cost of every run, in seed order.
+    The vectors are cached once and shared by all runs. The runs are independent,
+    so they are submitted as concurrent Spark jobs and share the cluster's
+    cores. Returns the best fit and the cost of every run, in seed order.
     """
     vectors = _vectors(points, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = [_fit(vectors, cols, k, seed + i, max_iter, tol) for i in range(n_init)]
+        vectors.count()
+        fits = _fit_many(vectors, cols, [(k, seed + i) for i in range(n_init)], max_iter, tol)
     finally:
         vectors.unpersist()
     best = min(fits, key=lambda f: f.cost)
@@ -202,11 +205,22 @@ def cost_by_k(
     """Within-cluster sum of squares for each cluster count, over one cached copy of the points."""
     vectors = _vectors(points, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return [(k, _fit(vectors, cols, k, seed, max_iter, 1e-4).cost) for k in ks]
+        vectors.count()
+        fits = _fit_many(vectors, cols, [(k, seed) for k in ks], max_iter, 1e-4)
+        return [(k, f.cost) for k, f in zip(ks, fits)]
     finally:
         vectors.unpersist()
 
 
+def _fit_many(
+    vectors: DataFrame, cols: list[str], runs: list[tuple[int, int]], max_iter: int, tol: float
+) -> list[KMeansFit]:
+    """Fits (k, seed) runs as concurrent jobs; results keep the order of ``runs``."""
+    with ThreadPoolExecutor(max_workers=max(1, min(len(runs), 8))) as pool:
+        futures = [pool.submit(_fit, vectors, cols, k, s, max_iter, tol) for k, s in runs]
+        return [f.result() for f in futures]
+
+
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
     """Users per cluster."""
     return assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("users"))

@@ -21,30 +21,38 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
-ORDER_RULES: list[tuple[str, Column]] = [
-    ("order_id_present", _c("order_id").isNotNull()),
-    ("user_id_present", _c("user_id").isNotNull()),
-    ("eval_set_known", _c("eval_set").isin(*EVAL_SETS)),
-    ("order_number_positive", _c("order_number") >= 1),
-    ("order_dow_in_0_6", _c("order_dow").between(0, 6)),
-    ("order_hour_in_0_23", _c("order_hour_of_day").between(0, 23)),
-    (
-        "days_since_prior_in_0_30",
-        _c("days_since_prior_order").isNull()
-        | (~F.isnan("days_since_prior_order") & _c("days_since_prior_order").between(0, 30)),
-    ),
-]
-
-LINE_RULES: list[tuple[str, Column]] = [
-    ("order_id_present", _c("order_id").isNotNull()),
-    ("product_id_present", _c("product_id").isNotNull()),
-    ("add_to_cart_order_positive", _c("add_to_cart_order") >= 1),
-    ("reordered_is_flag", _c("reordered").isNull() | _c("reordered").isin(0, 1)),
-]
-
-PRODUCT_RULES: list[tuple[str, Column]] = [
-    ("product_id_present", _c("product_id").isNotNull()),
-]
+def order_rules() -> list[tuple[str, Column]]:
+    """Rules of a usable order row."""
+    return [
+        ("order_id_present", _c("order_id").isNotNull()),
+        ("user_id_present", _c("user_id").isNotNull()),
+        ("eval_set_known", _c("eval_set").isin(*EVAL_SETS)),
+        ("order_number_positive", _c("order_number") >= 1),
+        ("order_dow_in_0_6", _c("order_dow").between(0, 6)),
+        ("order_hour_in_0_23", _c("order_hour_of_day").between(0, 23)),
+        (
+            "days_since_prior_in_0_30",
+            _c("days_since_prior_order").isNull()
+            | (~F.isnan("days_since_prior_order") & _c("days_since_prior_order").between(0, 30)),
+        ),
+    ]
+
+
+def line_rules() -> list[tuple[str, Column]]:
+    """Rules of a usable order line."""
+    return [
+        ("order_id_present", _c("order_id").isNotNull()),
+        ("product_id_present", _c("product_id").isNotNull()),
+        ("add_to_cart_order_positive", _c("add_to_cart_order") >= 1),
+        ("reordered_is_flag", _c("reordered").isNull() | _c("reordered").isin(0, 1)),
+    ]
+
+
+def product_rules() -> list[tuple[str, Column]]:
+    """Rules of a usable catalog row."""
+    return [
+        ("product_id_present", _c("product_id").isNotNull()),
+    ]
 
 
 def broken_rules(rules: list[tuple[str, Column]]) -> Column:

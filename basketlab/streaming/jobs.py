@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from basketlab.operators.features import user_features_raw
-from basketlab.sources.ingest import LINE_RULES, broken_rules
+from basketlab.sources.ingest import broken_rules, line_rules
 from basketlab.sources.schemas import ORDER_LINES_SCHEMA, ORDERS_SCHEMA
 from basketlab.streaming.keyed_table import KeyedTable
 
@@ -69,7 +69,7 @@ def ingest_lines(
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Two queries: distinct valid lines to ``table_path``, invalid ones to the quarantine."""
-    checked = lines.withColumn("broken_rules", broken_rules(LINE_RULES))
+    checked = lines.withColumn("broken_rules", broken_rules(line_rules()))
     valid = checked.where(F.size("broken_rules") == 0).drop("broken_rules").dropDuplicates()
     invalid = checked.where(F.size("broken_rules") > 0)
     q_valid = _start(
