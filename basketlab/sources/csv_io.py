@@ -2,9 +2,11 @@
 
 The CSV writer cannot hold arrays, so id arrays are rendered as ``[1, 2]``.
 Fields holding commas, quotes or line breaks are quoted with inner quotes
-doubled, and leading or trailing spaces are kept, so names read back byte for
-byte. Each result is a folder of part files written from the executors, not a
-single file assembled on the driver, and every write replaces earlier output.
+doubled, leading or trailing spaces are kept, and nulls are written as a
+backslash followed by ``N`` so that they stay apart from empty strings; names
+read back byte for byte. Each result is a folder of part files written from the
+executors, not a single file assembled on the driver, and every write replaces
+earlier output.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Nulls are written as \N so that a quoted empty string reads back as "".
+    "nullValue": "\\N",
 }
 
 
