@@ -14,20 +14,32 @@ from basketlab.operators.features import PRIOR, prior_orders
 
 
 def orders_without_lines(orders: DataFrame, lines: DataFrame, name: str = PRIOR) -> DataFrame:
-    """Prior orders whose id appears in no line (a line without a product still counts)."""
+    """Prior orders whose id appears in no line (a line without a product still counts).
+
+    The line side is reduced to distinct order ids first; that aggregation drops
+    repeats before the shuffle and leaves both sides partitioned by ``order_id``.
+    """
     return prior_orders(orders, name).join(
-        lines.select("order_id"), "order_id", "left_anti"
+        lines.select("order_id").distinct(), "order_id", "left_anti"
     ).select("order_id", "user_id")
 
 
 def orphan_product_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Products named by lines but missing from the catalog, with line and order counts."""
-    orphans = lines.where(F.col("product_id").isNotNull()).join(
-        products.select("product_id"), "product_id", "left_anti"
+    """Products named by lines but missing from the catalog, with line and order counts.
+
+    Lines are aggregated per product before meeting the catalog, so the join sees
+    one row per product however popular it is: first per (product, order), which
+    spreads a hot product over many tasks, then per product.
+    """
+    per_order = (
+        lines.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "order_id")
+        .agg(F.count(F.lit(1)).alias("_lines"))
     )
-    return orphans.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders")
+    per_product = per_order.groupBy("product_id").agg(
+        F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("orders")
     )
+    return per_product.join(products.select("product_id"), "product_id", "left_anti")
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
