@@ -18,12 +18,15 @@ def distinct_orders(lines: DataFrame) -> DataFrame:
     return lines.select("order_id").distinct()
 
 
-def build_baskets(lines: DataFrame, items_col: str = "items") -> DataFrame:
+def build_baskets(lines: DataFrame, items_col: str = "items", distinct: bool = True) -> DataFrame:
     """One row per order: ``order_id`` and its distinct non-null products, ascending.
 
     ``collect_set`` is aggregated partially on the map side, so an order with a
-    very large number of lines is reduced before the shuffle.
+    very large number of lines is reduced before the shuffle. ``distinct=False``
+    gives the per-line lists of ``basket_lists`` instead.
     """
+    if not distinct:
+        return basket_lists(lines, items_col)
     return lines.groupBy("order_id").agg(
         F.array_sort(F.collect_set("product_id")).alias(items_col)
     )
@@ -66,6 +69,15 @@ def basket_size_histogram(lines: DataFrame) -> DataFrame:
     )
 
 
+def restrict_to_orders(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """Every line of the orders listed in ``order_ids`` (a one-column ``order_id`` table).
+
+    A left semi join: the id list is de-duplicated by the join itself and lines
+    are never multiplied.
+    """
+    return lines.join(order_ids.select("order_id"), "order_id", "left_semi")
+
+
 def order_id_cutoff(lines: DataFrame, n_orders: int) -> int | None:
     """The n-th smallest distinct order id, or None when there are no orders.
 

@@ -124,20 +124,28 @@ def lloyd(
 
 @dataclass
 class KMeansFit:
-    model: KMeansModel
+    """Fitted centres and their within-cluster sum of squares.
+
+    ``model`` is the MLlib model, or None when only one centre was possible.
+    """
+
+    model: KMeansModel | None
     centres: list[tuple[float, ...]]
     cost: float
     seed: int
     cols: tuple[str, ...]
 
     def predict(self, points: DataFrame, keep: list[str] = ["user_id"]) -> DataFrame:
-        """Cluster labels of ``points`` under the fitted model."""
-        out = self.model.transform(assemble(points, list(self.cols)))
-        return out.select(*keep, F.col("_cluster").cast("int").alias("cluster"))
+        """Label of the nearest centre for each point, ties to the lower label.
+
+        The same expression scores new customers from saved centres, so scoring
+        the training points reproduces these labels exactly.
+        """
+        return assign_nearest(points, self.centres, list(self.cols), keep=keep, distance_col=None)
 
 
 def _vectors(points: DataFrame, cols: list[str]) -> DataFrame:
-    return assemble(points, cols).select(VECTOR_COL)
+    return assemble(points, cols).select(*cols, VECTOR_COL)
 
 
 def fit_kmeans(
@@ -156,7 +164,19 @@ def fit_kmeans(
         vectors.unpersist()
 
 
+def distinct_points_up_to(vectors: DataFrame, k: int) -> int:
+    """How many distinct points there are, counted only up to ``k``."""
+    return vectors.distinct().limit(k).count()
+
+
 def _fit(vectors: DataFrame, cols: list[str], k: int, seed: int, max_iter: int, tol: float) -> KMeansFit:
+    # With fewer distinct points than k, only that many centres can exist.
+    k = max(1, min(k, distinct_points_up_to(vectors.select(VECTOR_COL), k)))
+    if k == 1:
+        row = vectors.agg(*[F.avg(c).alias(c) for c in cols]).first()
+        centre = tuple(float(row[c] or 0.0) for c in cols)
+        cost = vectors.agg(F.sum(squared_distance(cols, centre))).first()[0] or 0.0
+        return KMeansFit(None, [centre], float(cost), seed, tuple(cols))
     km = KMeans(
         k=k,
         seed=seed,

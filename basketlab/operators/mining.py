@@ -76,6 +76,11 @@ def with_support(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     return itemsets.withColumn("support", F.col("freq") / F.lit(float(n_baskets)))
 
 
+def sort_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Most frequent first; ties by items ascending, element by element."""
+    return itemsets.orderBy(F.col("freq").desc(), F.col("items").asc())
+
+
 def itemsets_by_size(itemsets: DataFrame) -> DataFrame:
     """How many frequent itemsets there are of each size."""
     return itemsets.groupBy(F.size("items").cast("int").alias("size")).agg(

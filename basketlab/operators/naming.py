@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.expressions import label
+from basketlab.operators.ranking import top_rows
 
 
 def _catalog_names(products: DataFrame) -> DataFrame:
@@ -53,6 +54,19 @@ def name_arrays(
     )
 
 
+def top_itemsets(
+    itemsets: DataFrame, products: DataFrame, n_baskets: int, n: int = 10
+) -> DataFrame:
+    """The ``n`` itemsets of highest support, ranked 1..n, with support and names.
+
+    Ties in support go by items ascending. The top-n is taken distributed and
+    only those rows are named.
+    """
+    supported = itemsets.withColumn("support", F.col("freq") / F.lit(float(n_baskets)))
+    top = top_rows(supported, [F.col("support").desc(), F.col("items").asc()], n)
+    return name_arrays(top, "items", products).select("rank", "items", "support", "items_named")
+
+
 def named_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order: ``items_named``, the label of its distinct products in id order.
 

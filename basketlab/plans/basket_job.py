@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from basketlab.operators.baskets import build_baskets, first_orders
 from basketlab.operators.mining import (
+    MEASURE_COLUMNS,
+    RULE_COLUMNS,
     confidence_rules,
     mine,
     rule_measures,
@@ -63,27 +65,29 @@ def basket_analysis(
     min_support: float = 0.01,
     min_confidence: float = 0.1,
     num_partitions: int | None = None,
+    min_lift: float | None = None,
 ) -> BasketAnalysis:
     """Named itemsets (``items, freq, items_named``) and named confidence rules.
 
-    With ``output_dir`` the itemsets are written, most frequent first, to
-    ``<output_dir>/itemsets`` and the rules to ``<output_dir>/rules``.
+    With ``min_lift`` the rules are instead every split of every itemset kept by
+    lift, with all interest measures. With ``output_dir`` the itemsets are
+    written, most frequent first, to ``<output_dir>/itemsets`` and the rules to
+    ``<output_dir>/rules``.
     """
     sample = first_orders(lines, n_orders)
     itemsets, n = mine(build_baskets(sample), min_support, num_partitions=num_partitions)
-    rules = confidence_rules(itemsets, n, min_confidence)
+    if min_lift is not None:
+        rules = rule_measures(itemsets, n, min_lift).select(
+            "antecedent", "consequent", *MEASURE_COLUMNS
+        )
+    else:
+        rules = confidence_rules(itemsets, n, min_confidence).select(*RULE_COLUMNS)
     named_itemsets = cut_lineage(
         name_arrays(itemsets, "items", products).select("items", "freq", "items_named")
     )
     named_rules = cut_lineage(
         name_rules(rules, products).select(
-            "antecedent",
-            "consequent",
-            "confidence",
-            "lift",
-            "support",
-            "antecedent_named",
-            "consequent_named",
+            *rules.columns, "antecedent_named", "consequent_named"
         )
     )
     if output_dir:

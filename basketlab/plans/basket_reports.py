@@ -15,6 +15,7 @@ from basketlab.operators import mining
 from basketlab.operators import products as product_ops
 from basketlab.operators.naming import name_arrays
 from basketlab.operators.naming import named_baskets as name_baskets
+from basketlab.operators.naming import top_itemsets as name_top_itemsets
 from basketlab.operators.ranking import rank_rows, top_rows
 from basketlab.plans.basket_job import itemset_order, name_rules
 from basketlab.plans.itemset_sql import itemset_ctes, itemsets_sql
@@ -98,10 +99,7 @@ def itemsets_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten itemsets of highest support, named."""
     itemsets, n = _mined(spark, data_dir)
-    supported = mining.with_support(itemsets, n)
-    top = top_rows(supported, [F.col("support").desc(), F.col("items").asc()], 10)
-    named = name_arrays(top, "items", read_products(spark, data_dir))
-    return named.select("rank", "items", "support", "items_named")
+    return name_top_itemsets(itemsets, read_products(spark, data_dir), n, 10)
 
 
 def confidence_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.operators.baskets import first_orders
+from basketlab.operators.baskets import first_lines, first_orders
 from basketlab.operators.clustering import (
     Z_COLUMNS,
     KMeansFit,
@@ -46,6 +46,7 @@ def segment_customers(
     lines: DataFrame,
     output_dir: str | None = None,
     n_orders: int | None = None,
+    nrows: int | None = None,
     k: int = 4,
     seed: int = 42,
     ddof: int = 1,
@@ -56,9 +57,10 @@ def segment_customers(
     ``ddof`` picks sample (1) or population (0) deviations; ``n_init`` > 1 runs
     that many k-means starts and keeps the one with the least within-cluster
     sum of squares. ``n_orders`` restricts the lines to the orders with the
-    smallest ids, which shrinks per-customer order counts.
+    smallest ids, which shrinks per-customer order counts; ``nrows`` first keeps
+    only that many lines in key order, which may cut the last order short.
     """
-    sample = first_orders(lines, n_orders)
+    sample = first_orders(first_lines(lines, nrows), n_orders)
     features = cut_lineage(user_features(orders, sample))
     scaling = fit_scaling(features, FEATURE_COLUMNS, ddof)
     points = cut_lineage(apply_scaling(features, scaling, keep=["user_id", *FEATURE_COLUMNS]))

@@ -141,7 +141,9 @@ def kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = clustering.fit_kmeans(points, Z_COLUMNS, K, SEED)
     path = segment_model_path(spark)
     clustering.save_segment_model(spark, path, scaling, fit.centres)
-    return spark.read.parquet(f"{path}/centres")
+    # Report the centres that label at least one customer (at most k labels).
+    used = fit.predict(points).select("cluster").distinct()
+    return spark.read.parquet(f"{path}/centres").join(used, "cluster", "left_semi")
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,3 +169,31 @@ def test_basket_job_writes_and_reports(tables, tmp_path):
     assert (result.baskets, result.itemset_count, result.rule_count) == (6, 8, 9)
     assert (tmp_path / "out" / "itemsets").is_dir()
     assert (tmp_path / "out" / "rules").is_dir()
+
+
+def test_restrict_to_orders(tables):
+    spark = tables[0].sparkSession
+    _, lines, _ = tables
+    ids = spark.createDataFrame([(6,), (6,), (4,), (77,)], "order_id long")
+    got = sorted((r["order_id"], r["product_id"]) for r in basket_ops.restrict_to_orders(lines, ids).collect())
+    assert got == [(4, 1), (4, 4), (6, 4), (6, 99)]
+
+
+def test_basket_job_with_lift_rules(tables):
+    _, lines, products = tables
+    result = basket_analysis(lines, products, min_support=0.3, min_lift=1.0)
+    assert result.rule_count == 12
+    assert "zhangs_metric" in result.rules.columns
+    named = {(tuple(r["antecedent"]), tuple(r["consequent"])): r["consequent_named"] for r in result.rules.collect()}
+    assert named[((1,), (2, 3))] == 'Figs, Dried, Pan 9", Round'
+
+
+def test_segmentation_on_a_row_limit(tables):
+    from basketlab.plans.segment_job import segment_customers
+
+    orders, lines, _ = tables
+    # The first 4 lines hold order 1 and one line of order 2; only user 10 remains,
+    # and a single user makes every z-score 0.
+    seg = segment_customers(orders, lines, nrows=4, k=2)
+    rows = seg.assignments.collect()
+    assert [(r["user_id"], r["total_orders"], r["avg_basket_size"]) for r in rows] == [(10, 2, 2.0)]
