@@ -19,6 +19,7 @@ from basketlab.operators.features import FEATURE_COLUMNS
 from basketlab.operators.mining import mine, with_support
 from basketlab.operators.products import order_products, top_products_per_group
 from basketlab.operators.scaling import Scaling, apply_scaling, fit_scaling
+from basketlab.plans.itemset_sql import itemset_ctes
 from basketlab.sources.tables import read_order_lines, read_orders, read_products
 from basketlab.workspace import cut_lineage, work_path
 
@@ -300,3 +301,20 @@ SELECT cluster, rank::INTEGER AS rank, product_id, baskets::BIGINT AS baskets, p
 FROM rk LEFT JOIN products p USING (product_id) WHERE rank <= 10
 """
 )
+
+
+def _segment_itemsets_sql(cluster: int) -> str:
+    lines = (
+        "(SELECT l.* FROM order_products_prior l WHERE l.order_id IN (SELECT order_id FROM ("
+        + _SEGMENT_BASKETS_CTE
+        + f" SELECT order_id FROM oc WHERE cluster = {cluster})))"
+    )
+    return (
+        f"SELECT {cluster}::INTEGER AS cluster, items, freq, support FROM ("
+        + itemset_ctes(SEGMENT_MIN_SUPPORT, lines)
+        + "\nSELECT items::BIGINT[] AS items, freq::BIGINT AS freq, freq / (SELECT n FROM nb) AS support"
+        " FROM itemsets)"
+    )
+
+
+SEGMENT_FREQUENT_ITEMSETS_SQL = "\nUNION ALL\n".join(_segment_itemsets_sql(c) for c in range(K))
