@@ -112,11 +112,20 @@ def first_lines(lines: DataFrame, nrows: int | None = None) -> DataFrame:
     """The first ``nrows`` lines in key order (order, cart position, product with nulls first).
 
     This mirrors reading a fixed number of rows from an order-sorted file, so the
-    last order kept may lose some of its lines.
+    last order kept may lose some of its lines. Every order has at least one
+    line, so those lines all belong to the ``nrows`` smallest order ids: that
+    bound is found first and pushed to the scan, and the final top-n only sees
+    the lines of those orders instead of every line of the table.
     """
     if nrows is None:
         return lines
-    return lines.orderBy(
+    bound = order_id_cutoff(lines, nrows)
+    if bound is None:
+        return lines.where(F.col("order_id").isNull()).orderBy(
+            F.col("add_to_cart_order").asc_nulls_first(), F.col("product_id").asc_nulls_first()
+        ).limit(nrows)
+    candidates = lines.where(F.col("order_id").isNull() | (F.col("order_id") <= F.lit(bound)))
+    return candidates.orderBy(
         F.col("order_id").asc_nulls_first(),
         F.col("add_to_cart_order").asc_nulls_first(),
         F.col("product_id").asc_nulls_first(),

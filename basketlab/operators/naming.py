@@ -21,6 +21,18 @@ def _catalog_names(products: DataFrame) -> DataFrame:
     )
 
 
+def lookup_names(df: DataFrame, id_col: str, products: DataFrame) -> DataFrame:
+    """``df`` with ``product_name`` for ``id_col`` (null when unknown), via a narrowed catalog.
+
+    The catalog is first cut down to the ids that occur in ``df`` with an inner
+    join, whose small side adaptive execution can broadcast, so a large catalog
+    is scanned once but never shuffled to meet a short list of ids.
+    """
+    ids = df.select(F.col(id_col).alias("product_id")).distinct()
+    names = products.select("product_id", "product_name").join(ids, "product_id")
+    return df.join(names.withColumnRenamed("product_id", id_col), id_col, "left")
+
+
 def _display_name() -> F.Column:
     return F.coalesce(F.col("_name"), F.col("_id").cast("string"))
 
@@ -36,9 +48,8 @@ def name_arrays(
     """
     out_col = out_col or f"{array_col}_named"
     keys = df.select(F.col(array_col).alias("_key")).distinct()
-    parts = keys.select("_key", F.posexplode("_key").alias("_pos", "_id")).join(
-        _catalog_names(products), "_id", "left"
-    )
+    exploded = keys.select("_key", F.posexplode("_key").alias("_pos", "_id"))
+    parts = lookup_names(exploded, "_id", products).withColumnRenamed("product_name", "_name")
     labels = parts.groupBy("_key").agg(
         label(
             F.transform(

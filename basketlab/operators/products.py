@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.expressions import ratio
+from basketlab.operators.naming import lookup_names
 from basketlab.operators.ranking import top_k_per_group
 
 
@@ -83,7 +84,6 @@ def top_products_per_group(
     top = top_k_per_group(
         counts, [group_col], [F.col("baskets").desc(), F.col("product_id").asc()], k
     )
-    names = products.select("product_id", "product_name")
-    return top.join(names, "product_id", "left").select(
+    return lookup_names(top, "product_id", products).select(
         group_col, "rank", "product_id", "baskets", "product_name"
     )
