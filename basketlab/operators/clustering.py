@@ -102,13 +102,18 @@ def lloyd(
         for iterations in range(1, max_iter + 1):
             used = centres
             assigned = assign_nearest(cached, used, cols, keep=list(cols), distance_col=None)
-            sums = assigned.groupBy("cluster").agg(
-                F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in cols]
-            ).collect()
+            # One global aggregation of k * (d + 1) conditional sums: no shuffle,
+            # only one small row of partial sums per partition.
+            aggs = []
+            for j in range(len(used)):
+                in_j = F.col("cluster") == j
+                aggs.append(F.count(F.when(in_j, True)).alias(f"n{j}"))
+                aggs += [F.sum(F.when(in_j, F.col(c))).alias(f"s{j}_{c}") for c in cols]
+            sums = assigned.agg(*aggs).first()
             moved = list(used)
-            for row in sums:
-                j = row["cluster"]
-                moved[j] = tuple(row[c] / row["_n"] for c in cols)
+            for j in range(len(used)):
+                if sums[f"n{j}"]:
+                    moved[j] = tuple(sums[f"s{j}_{c}"] / sums[f"n{j}"] for c in cols)
             shift = max(math.dist(a, b) for a, b in zip(used, moved))
             centres = moved
             if shift <= tol:

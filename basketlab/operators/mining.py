@@ -19,7 +19,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -93,12 +93,13 @@ def _antecedent_counts(itemsets: DataFrame, name: str) -> DataFrame:
 
 
 def confidence_rules(
-    itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.1
+    itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.1, keep_counts: bool = False
 ) -> DataFrame:
     """Rules ``A -> {c}`` with a single-item consequent and confidence >= ``min_confidence``.
 
     Every subset of a frequent itemset is frequent, so ``freq(A)`` and
-    ``freq({c})`` are found in the itemset table itself.
+    ``freq({c})`` are found in the itemset table itself. ``keep_counts`` also
+    returns ``freq_x``, ``freq_antecedent`` and ``freq_consequent``.
     """
     n = F.lit(float(n_baskets))
     candidates = (
@@ -114,6 +115,7 @@ def confidence_rules(
         _antecedent_counts(itemsets, "consequent"), "consequent"
     )
     confidence = F.col("freq_x") / F.col("freq_antecedent")
+    counts = ["freq_x", "freq_antecedent", "freq_consequent"] if keep_counts else []
     return (
         rules.withColumn("confidence", confidence)
         .where(F.col("confidence") >= F.lit(float(min_confidence)))
@@ -123,10 +125,24 @@ def confidence_rules(
             "confidence",
             (F.col("confidence") / (F.col("freq_consequent") / n)).alias("lift"),
             (F.col("freq_x") / n).alias("support"),
+            *counts,
         )
     )
 
 
+def exact_lift_key(n_baskets: int) -> Column:
+    """Lift as ``freq(X) * N / (freq(A) * freq(C))`` from whole counts, for ordering.
+
+    Numerator and denominator are exact integers in double precision (below
+    2^53), so the division is correctly rounded and rules whose lifts are equal
+    as fractions, such as ``{x} -> {y}`` and ``{y} -> {x}``, get identical keys
+    and fall through to the next ordering column.
+    """
+    return (F.col("freq_x").cast("double") * F.lit(float(n_baskets))) / (
+        F.col("freq_antecedent").cast("double") * F.col("freq_consequent").cast("double")
+    )
+
+
 def _splits(itemsets: DataFrame) -> DataFrame:
     """Every split of every itemset of size k >= 2 into non-empty A and C.
 

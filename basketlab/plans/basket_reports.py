@@ -125,9 +125,11 @@ def rule_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_rules_by_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty confidence rules of highest lift, named, for cross-selling review."""
     itemsets, n = _mined(spark, data_dir)
-    rules = mining.confidence_rules(itemsets, n, MIN_CONFIDENCE)
+    rules = mining.confidence_rules(itemsets, n, MIN_CONFIDENCE, keep_counts=True).withColumn(
+        "_lift_key", mining.exact_lift_key(n)
+    )
     order = [
-        F.col("lift").desc(),
+        F.col("_lift_key").desc(),
         F.col("confidence").desc(),
         F.col("antecedent").asc(),
         F.col("consequent").asc(),
@@ -290,7 +292,8 @@ rules AS (
   FROM itemsets x, unnest(x.items) AS c(item)
   WHERE len(x.items) >= 2),
 scored AS (
-  SELECT r.antecedent, r.consequent, r.freq_x / a.freq AS confidence,
+  SELECT r.antecedent, r.consequent, r.freq_x, a.freq AS freq_a, c.freq AS freq_c,
+         r.freq_x / a.freq AS confidence,
          (r.freq_x / a.freq) / (c.freq / (SELECT n FROM nb)) AS lift,
          r.freq_x / (SELECT n FROM nb) AS support
   FROM rules r JOIN itemsets a ON a.items = r.antecedent JOIN itemsets c ON c.items = r.consequent)
