@@ -22,10 +22,10 @@ no event time bounds how late a copy may arrive; a RocksDB state store
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from basketlab.operators.features import user_features_raw
 from basketlab.sources.ingest import broken_rules, line_rules
@@ -146,6 +146,15 @@ _ORDER_COLS = [f.name for f in ORDERS_SCHEMA.fields]
 _LINE_COLS = [f.name for f in ORDER_LINES_SCHEMA.fields]
 
 
+def _bucket(col: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _touched_buckets(keys: DataFrame, col: str, buckets: int) -> list[int]:
+    """Distinct bucket numbers of ``keys`` (at most ``buckets`` values)."""
+    return [r[0] for r in keys.select(_bucket(col, buckets)).distinct().collect()]
+
+
 def maintain_user_features(
     orders: DataFrame,
     lines: DataFrame,
@@ -154,42 +163,69 @@ def maintain_user_features(
     features: KeyedTable,
     checkpoint: str,
     available_now: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Customer features kept equal to the batch features of everything seen so far.
 
-    Both streams are de-duplicated and tagged, then every micro-batch appends its
-    new rows to the two base tables (one folder per micro-batch, overwritten on
-    replay), finds the customers touched by the new orders and lines, recomputes
-    their features from the base tables, upserts the complete ones and deletes
-    the rest.
+    Both streams are de-duplicated and tagged. Every micro-batch appends its new
+    rows to three base tables, each in a folder of its own that a replay
+    overwrites: orders bucketed by customer, the same orders bucketed by order
+    id, and lines bucketed by order id. It then finds the customers touched by
+    the new orders and lines, reads only the buckets holding their orders and
+    lines, recomputes their features with the batch code, upserts the complete
+    ones and deletes the rest.
     """
     spark = orders.sparkSession
     tagged_orders = orders.dropDuplicates().withColumn("_kind", F.lit("order"))
     tagged_lines = lines.dropDuplicates().withColumn("_kind", F.lit("line"))
     events = tagged_orders.unionByName(tagged_lines, allowMissingColumns=True)
+    by_user = f"{orders_path}/by_user"
+    by_order = f"{orders_path}/by_order"
+
+    def read_buckets(path: str, schema: StructType, column: str, wanted: list[int]) -> DataFrame:
+        cols = [f.name for f in schema.fields]
+        layout = StructType(
+            [*schema.fields, StructField("epoch", LongType()), StructField(column, IntegerType())]
+        )
+        table = spark.read.schema(layout).parquet(path)
+        return table.where(F.col(column).isin(wanted)).select(*cols)
 
     def update(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
+        e = int(epoch_id)
         new_orders = batch.where(F.col("_kind") == "order").select(*_ORDER_COLS)
         new_lines = batch.where(F.col("_kind") == "line").select(*_LINE_COLS)
-        new_orders.write.mode("overwrite").parquet(f"{orders_path}/epoch={int(epoch_id)}")
-        new_lines.write.mode("overwrite").parquet(f"{lines_path}/epoch={int(epoch_id)}")
-        base_orders = spark.read.schema(ORDERS_SCHEMA).parquet(orders_path).select(*_ORDER_COLS)
-        base_lines = spark.read.schema(ORDER_LINES_SCHEMA).parquet(lines_path).select(*_LINE_COLS)
-        touched_orders = new_orders.select("order_id").unionByName(new_lines.select("order_id"))
+        for frame, path, col, bucket_col in (
+            (new_orders, by_user, "user_id", "user_bucket"),
+            (new_orders, by_order, "order_id", "order_bucket"),
+            (new_lines, lines_path, "order_id", "order_bucket"),
+        ):
+            frame.withColumn(bucket_col, _bucket(col, buckets)).write.mode("overwrite").partitionBy(
+                bucket_col
+            ).parquet(f"{path}/epoch={e}")
+        touched_orders = new_lines.select("order_id").distinct()
+        owners = read_buckets(
+            by_order, ORDERS_SCHEMA, "order_bucket", _touched_buckets(touched_orders, "order_id", buckets)
+        ).join(touched_orders, "order_id", "left_semi")
         touched_users = (
-            base_orders.join(touched_orders.distinct(), "order_id", "left_semi")
+            owners.select("user_id")
+            .unionByName(new_orders.select("user_id"))
             .where(F.col("user_id").isNotNull())
-            .select("user_id")
             .distinct()
+            .persist()
         )
-        user_orders = base_orders.join(touched_users, "user_id", "left_semi")
-        user_lines = base_lines.join(user_orders.select("order_id"), "order_id", "left_semi")
-        raw = user_features_raw(user_orders, user_lines)
-        complete = raw.na.drop(how="any")
+        user_orders = read_buckets(
+            by_user, ORDERS_SCHEMA, "user_bucket", _touched_buckets(touched_users, "user_id", buckets)
+        ).join(touched_users, "user_id", "left_semi").persist()
+        user_lines = read_buckets(
+            lines_path, ORDER_LINES_SCHEMA, "order_bucket",
+            _touched_buckets(user_orders.select("order_id"), "order_id", buckets),
+        ).join(user_orders.select("order_id"), "order_id", "left_semi")
+        complete = user_features_raw(user_orders, user_lines).na.drop(how="any")
         removed = touched_users.join(complete.select("user_id"), "user_id", "left_anti")
         features.write_batch(complete, epoch_id, deletes=removed)
-        batch.unpersist()
+        for frame in (user_orders, touched_users, batch):
+            frame.unpersist()
 
     return _start(
         events.writeStream.outputMode("append")
