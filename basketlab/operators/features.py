@@ -86,3 +86,36 @@ def drop_incomplete(features: DataFrame) -> DataFrame:
 def user_features(orders: DataFrame, lines: DataFrame, name: str = PRIOR) -> DataFrame:
     """Customers whose four features are all defined, one row each."""
     return drop_incomplete(user_features_raw(orders, lines, name))
+
+
+INTERVAL_QUANTILES = {"p25_gap": 0.25, "median_gap": 0.5, "p75_gap": 0.75}
+
+
+def reorder_intervals(orders: DataFrame, lines: DataFrame, name: str = PRIOR) -> DataFrame:
+    """Per customer, the spread of days between consecutive orders, not only the mean.
+
+    Uses the same orders as the features: distinct orders of the evaluation set
+    with at least one line. Null and NaN gaps (a customer's first order) are
+    left out; ``gaps`` counts the rest. Quantiles are discrete: the smallest gap
+    with at least that share of the customer's gaps at or below it. They are
+    exact and aggregate partially, holding one count per distinct gap value, so
+    a customer with very many orders does not strain one task. A customer
+    without any gap gets ``gaps`` 0 and null statistics.
+    """
+    with_lines = prior_orders(orders, name).join(
+        lines.select("order_id").distinct(), "order_id", "left_semi"
+    )
+    raw = F.col("days_since_prior_order").cast("double")
+    gaps = with_lines.select("user_id", F.when(~F.isnan(raw), raw).alias("gap"))
+    quantiles = [
+        F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY gap)").alias(alias)
+        for alias, q in INTERVAL_QUANTILES.items()
+    ]
+    return gaps.groupBy("user_id").agg(
+        F.count("gap").alias("gaps"),
+        F.avg("gap").alias("mean_gap"),
+        F.stddev_samp("gap").alias("stddev_gap"),
+        F.min("gap").alias("min_gap"),
+        *quantiles,
+        F.max("gap").alias("max_gap"),
+    )

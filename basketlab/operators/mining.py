@@ -55,17 +55,35 @@ def frequent_itemsets(
     return cut_lineage(itemsets)
 
 
+def support_share(min_support: float, n_baskets: int, min_count: int = 0) -> float:
+    """The share to mine with so that the count floor is ``max(min_support * N, min_count)``.
+
+    When ``min_count`` decides, the share is set half a basket below it, so the
+    miner's ``ceil(share * N)`` lands exactly on ``min_count`` despite rounding.
+    """
+    if n_baskets and min_count > min_support * n_baskets:
+        return (min_count - 0.5) / n_baskets
+    return min_support
+
+
 def mine(
     baskets: DataFrame,
     min_support: float = 0.01,
     items_col: str = "items",
     num_partitions: int | None = None,
+    min_count: int = 0,
 ) -> tuple[DataFrame, int]:
-    """Frequent itemsets and N from one materialisation of the baskets."""
+    """Frequent itemsets and N from one materialisation of the baskets.
+
+    An itemset is frequent when held by at least ``min_support`` of the baskets
+    and, with ``min_count``, by at least that many baskets: a floor that keeps a
+    small history from calling every combination of a few baskets frequent.
+    """
     cached = baskets.select(items_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = count_baskets(cached)
-        itemsets = frequent_itemsets(cached, min_support, items_col, num_partitions)
+        share = support_share(min_support, n, min_count)
+        itemsets = frequent_itemsets(cached, share, items_col, num_partitions)
     finally:
         cached.unpersist()
     return itemsets, n
@@ -263,3 +281,22 @@ def rule_measures(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0) ->
         F.when(c == 1, F.lit(0.0)).otherwise(F.try_divide(conf - c, 1 - c)).alias("certainty"),
         ((u / a + u / c) / 2).alias("kulczynski"),
     )
+
+
+def rules_carry_over(
+    rules: DataFrame, other_itemsets: DataFrame, other_n: int, prefix: str = "prior_"
+) -> DataFrame:
+    """Rules of one history with the same rules' confidence, lift and support in another.
+
+    ``rules`` holds ``antecedent``, ``consequent`` and measures. The other
+    history's figures come from its itemsets, with no confidence floor, so they
+    are null only when the rule's itemset is not frequent there.
+    """
+    other = confidence_rules(other_itemsets, other_n, 0.0).select(
+        "antecedent",
+        "consequent",
+        F.col("confidence").alias(f"{prefix}confidence"),
+        F.col("lift").alias(f"{prefix}lift"),
+        F.col("support").alias(f"{prefix}support"),
+    )
+    return rules.join(other, ["antecedent", "consequent"], "left")

@@ -87,3 +87,34 @@ def top_products_per_group(
     return lookup_names(top, "product_id", products).select(
         group_col, "rank", "product_id", "baskets", "product_name"
     )
+
+
+def category_support(lines: DataFrame, products: DataFrame, n_baskets: int) -> DataFrame:
+    """Baskets and share of baskets holding each aisle and each department.
+
+    Returns ``level`` ('aisle' or 'department'), ``category_id``, ``baskets`` and
+    ``support``. Products missing from the catalog, or without an aisle or
+    department, count for no category at that level. Each line is tagged with
+    both of its categories, and (order, level, category) is de-duplicated on
+    the map side first, so a category found in a third of all baskets is
+    counted across many tasks rather than in one.
+    """
+    cats = products.select("product_id", "aisle_id", "department_id")
+    tagged = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").join(
+        cats, "product_id"
+    )
+    levels = tagged.select(
+        "order_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("aisle").alias("level"), F.col("aisle_id").alias("category_id")),
+                F.struct(F.lit("department").alias("level"), F.col("department_id").alias("category_id")),
+            )
+        ),
+    ).where(F.col("category_id").isNotNull())
+    return (
+        levels.distinct()
+        .groupBy("level", "category_id")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+        .withColumn("support", F.col("baskets") / F.lit(float(n_baskets)))
+    )

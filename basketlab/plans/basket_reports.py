@@ -19,12 +19,20 @@ from basketlab.operators.naming import top_itemsets as name_top_itemsets
 from basketlab.operators.ranking import rank_rows, top_rows
 from basketlab.plans.basket_job import itemset_order, name_rules
 from basketlab.plans.itemset_sql import itemset_ctes, itemsets_sql
-from basketlab.sources.tables import read_order_lines, read_orders, read_products
+from basketlab.sources.tables import (
+    read_order_lines,
+    read_orders,
+    read_products,
+    read_train_lines,
+)
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.1
 SAMPLE_ORDERS = 5000
 SAMPLE_LINES = 100_000
+# Train orders are one per customer, a far smaller history than the prior
+# orders; rules mined there must also be held by at least this many baskets.
+TRAIN_MIN_BASKETS = 10
 
 
 def _mined(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT):
@@ -192,6 +200,47 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.with_support(itemsets, n).select("items", "support")
 
 
+def aisle_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of baskets holding each aisle and each department.
+
+    Single products are often too rare to reach a support floor; aisles and
+    departments show which shelves baskets combine.
+    """
+    lines = read_order_lines(spark, data_dir)
+    n = basket_ops.distinct_orders(lines).count()
+    return product_ops.category_support(lines, read_products(spark, data_dir), n)
+
+
+def train_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence rules of the train orders, each with its confidence and lift in the prior orders.
+
+    Train orders are every customer's latest order; the prior figures show
+    whether a rule mined there also holds over the order history (null when
+    the rule's itemset is not frequent in the prior orders). Train itemsets
+    need 1% of the train baskets and at least ten baskets.
+    """
+    train_itemsets, train_n = mining.mine(
+        basket_ops.build_baskets(read_train_lines(spark, data_dir)),
+        MIN_SUPPORT,
+        min_count=TRAIN_MIN_BASKETS,
+    )
+    prior_itemsets, prior_n = _mined(spark, data_dir)
+    rules = mining.confidence_rules(train_itemsets, train_n, MIN_CONFIDENCE)
+    compared = mining.rules_carry_over(rules, prior_itemsets, prior_n)
+    return name_rules(compared, read_products(spark, data_dir)).select(
+        "antecedent",
+        "consequent",
+        "confidence",
+        "lift",
+        "support",
+        "prior_confidence",
+        "prior_lift",
+        "prior_support",
+        "antecedent_named",
+        "consequent_named",
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names), used by
 # the tests as an independent statement of what each report returns.
 
@@ -405,3 +454,39 @@ PRODUCT_BASKETS_SQL = """
 SELECT product_id, count(DISTINCT order_id)::BIGINT AS baskets FROM order_products_prior
 WHERE product_id IS NOT NULL GROUP BY product_id
 """
+
+AISLE_SUPPORT_SQL = """
+WITH nb AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM order_products_prior),
+tagged AS (
+  SELECT l.order_id, p.aisle_id, p.department_id
+  FROM order_products_prior l JOIN products p ON p.product_id = l.product_id),
+cats AS (
+  SELECT DISTINCT order_id, 'aisle' AS level, aisle_id AS category_id FROM tagged WHERE aisle_id IS NOT NULL
+  UNION
+  SELECT DISTINCT order_id, 'department', department_id FROM tagged WHERE department_id IS NOT NULL)
+SELECT level, category_id::BIGINT AS category_id, count(*)::BIGINT AS baskets,
+       count(*) / (SELECT n FROM nb) AS support
+FROM cats GROUP BY level, category_id
+"""
+
+
+def _rules_sql(lines: str, min_confidence: float, min_count: int = 0) -> str:
+    return (
+        itemset_ctes(MIN_SUPPORT, lines, min_count=min_count)
+        + CONFIDENCE_RULES_CTE
+        + "SELECT antecedent, consequent, confidence, lift, support FROM scored"
+        + f" WHERE confidence >= {min_confidence!r}::DOUBLE"
+    )
+
+
+TRAIN_BASKET_RULES_SQL = (
+    f"WITH tr AS ({_rules_sql('order_products_train', MIN_CONFIDENCE, TRAIN_MIN_BASKETS)}),\n"
+    f"pr AS ({_rules_sql('order_products_prior', 0.0)})\n"
+    "SELECT tr.antecedent::BIGINT[] AS antecedent, tr.consequent::BIGINT[] AS consequent,"
+    " tr.confidence, tr.lift, tr.support, pr.confidence AS prior_confidence,"
+    " pr.lift AS prior_lift, pr.support AS prior_support, "
+    + named_sql("tr.antecedent", "antecedent_named")
+    + ", "
+    + named_sql("tr.consequent", "consequent_named")
+    + " FROM tr LEFT JOIN pr ON pr.antecedent = tr.antecedent AND pr.consequent = tr.consequent"
+)

@@ -169,6 +169,12 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(costs, "k int, cost double")
 
 
+def reorder_interval_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, count, mean, deviation, extremes and quartiles of days between orders."""
+    orders, lines = _tables(spark, data_dir)
+    return feature_ops.reorder_intervals(orders, lines)
+
+
 def _segment_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(order_id, cluster) for segment customers' prior orders, and the lines."""
     orders, lines = _tables(spark, data_dir)
@@ -318,3 +324,28 @@ def _segment_itemsets_sql(cluster: int) -> str:
 
 
 SEGMENT_FREQUENT_ITEMSETS_SQL = "\nUNION ALL\n".join(_segment_itemsets_sql(c) for c in range(K))
+
+
+def _quantile_sql(q: float, alias: str) -> str:
+    return f"min(gap) FILTER (WHERE rn >= ceil({q!r} * gaps)) AS {alias}"
+
+
+REORDER_INTERVAL_PROFILE_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT * FROM shop_orders
+  WHERE eval_set = 'prior' AND order_id IN (SELECT order_id FROM order_products_prior)),
+g AS (
+  SELECT user_id,
+         CASE WHEN isnan(days_since_prior_order::DOUBLE) THEN NULL
+              ELSE days_since_prior_order::DOUBLE END AS gap
+  FROM o),
+r AS (
+  SELECT user_id, gap,
+         row_number() OVER (PARTITION BY user_id ORDER BY gap) AS rn,
+         count(gap) OVER (PARTITION BY user_id) AS gaps
+  FROM g)
+SELECT user_id, count(gap)::BIGINT AS gaps, avg(gap) AS mean_gap, stddev_samp(gap) AS stddev_gap,
+       min(gap) AS min_gap, {_quantile_sql(0.25, "p25_gap")}, {_quantile_sql(0.5, "median_gap")},
+       {_quantile_sql(0.75, "p75_gap")}, max(gap) AS max_gap
+FROM r GROUP BY user_id
+"""
