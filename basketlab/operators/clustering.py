@@ -164,8 +164,18 @@ def fit_kmeans(
     seed: int = 42,
     max_iter: int = 20,
     tol: float = 1e-4,
+    key: str = "user_id",
 ) -> KMeansFit:
-    """One MLlib k-means run with k-means|| seeding."""
+    """One MLlib k-means run with k-means|| seeding.
+
+    MLlib draws its seeding samples partition by partition in row order, and
+    the row order a shuffle leaves is not fixed. The points are therefore
+    hash-partitioned by ``key`` into a fixed number of partitions and sorted
+    within them, so the same seed gives the same centres on every run.
+    """
+    if key in points.columns:
+        parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        points = points.repartition(parts, key).sortWithinPartitions(key)
     vectors = _vectors(points, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _fit(vectors, cols, k, seed, max_iter, tol)
@@ -299,9 +309,9 @@ def lloyd_many(
     run, and the partition emits one row of count and coordinate sums per
     (run, cluster); a small aggregation adds the partitions up. The centres
     travel in the task closure, like broadcast model parameters, so the pass
-    compiles nothing new per iteration. A run stops once no centre moved more
-    than ``tol``; a centre without points stays. A last pass sums each run's
-    squared distances to its final centres.
+    compiles nothing new per iteration. A run stops once the squared shifts of
+    its centres add up to at most ``tol``; a centre without points stays. A
+    last pass sums each run's squared distances to its final centres.
     """
     _, squared_distances = _numpy_kernels()
     centres = [list(c) for c in starts]
@@ -343,7 +353,7 @@ def lloyd_many(
         still = []
         for r in moving:
             moved = [means.get((r, j), old) for j, old in enumerate(centres[r])]
-            shift = max(math.dist(a, b) for a, b in zip(centres[r], moved))
+            shift = sum(math.dist(a, b) ** 2 for a, b in zip(centres[r], moved))
             centres[r] = moved
             if shift > tol:
                 still.append(r)
@@ -380,7 +390,9 @@ def fit_kmeans_runs(
     """Several k-means runs, each given as (k, seed), fitted together over one cached copy.
 
     With fewer distinct points than k, a run gets as many centres as there are
-    distinct points. Results keep the order of ``runs``.
+    distinct points. ``tol`` is relative to the data's spread: a run has
+    converged when the squared shifts of its centres add up to at most ``tol``
+    times the mean per-feature variance. Results keep the order of ``runs``.
     """
     cached = points.select(*cols, F.xxhash64(*cols).alias(HASH_COL)).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -390,8 +402,10 @@ def fit_kmeans_runs(
         if distinct == 0:
             raise ValueError("no points to cluster")
         runs_eff = [(max(1, min(k, distinct)), seed) for k, seed in runs]
+        spread = cached.agg(*[F.var_pop(c).alias(c) for c in cols]).first()
+        scale = sum(float(spread[c] or 0.0) for c in cols) / len(cols)
         starts = seed_plus_plus(cached, cols, runs_eff)
-        centres, costs = lloyd_many(cached, starts, cols, max_iter, tol)
+        centres, costs = lloyd_many(cached, starts, cols, max_iter, tol * scale)
     finally:
         cached.unpersist()
     return [
