@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import decontamination, language_id, simhash
+from basketlab.llm import decontamination, language_id, pii, simhash
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -48,3 +48,22 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers and places of e-mail addresses, IP addresses, cards, phones and other personal data."""
+    docs = read(spark, data_dir, "documents").select("doc_id", pii.personal_data("text").alias("found"))
+    base = F.filter("found", lambda span: span["kind"].isin(*pii.ALWAYS_KEPT))
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return docs.select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in pii.ALWAYS_KEPT],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
