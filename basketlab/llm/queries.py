@@ -7,16 +7,26 @@ Each applies its operator with production parameters to the Parquet tables
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import decontamination, language_id, pii, simhash
+from basketlab.llm import decontamination, language_id, pii, sentencepiece_codec, simhash, token_files
+from basketlab.workspace import work_path
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def tokenizer_file(name: str) -> bytes:
+    """Content of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as source:
+        return source.read()
+
+
 def fold(id_col: str, folds: int) -> Column:
     """Fold of a row by the CRC-32 of its id as text; some folds are held out from learning."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
@@ -67,3 +77,24 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def sentencepiece_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text they decode to."""
+    coded = sentencepiece_codec.codec("text", tokenizer_file("piece_bpe_32k.model"))
+    return read(spark, data_dir, "documents").select("doc_id", coded.alias("coded")).select(
+        "doc_id",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents to token files and reports what the files hold for each."""
+    folder = work_path(spark, "token_files", uuid.uuid4().hex)
+    tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
+    token_files.write_token_files(read(spark, data_dir, "documents"), folder, tokenizer, end_id=2)
+    return token_files.read_token_files(spark, folder).select(
+        F.col("id").alias("doc_id"), "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )
