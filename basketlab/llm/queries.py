@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import decontamination, language_id, pii, sentencepiece_codec, simhash, token_files
+from basketlab.llm import decontamination, language_id, pii, sentencepiece_codec, simhash, token_files, toxicity
 from basketlab.workspace import work_path
 
 
@@ -98,3 +98,13 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder).select(
         F.col("id").alias("doc_id"), "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, learnt from three quarters of the labelled ones."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").where(fold("doc_id", 4) != 2)
+    model = toxicity.learn_toxicity(docs, labels)
+    return docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), toxicity.toxicity("text", model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int")
+    )
