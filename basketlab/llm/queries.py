@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import decontamination, language_id, pii, sentencepiece_codec, simhash, token_files, toxicity
+from basketlab.llm import decontamination, language_id, nearest, pii, sentencepiece_codec, simhash, token_files, toxicity
 from basketlab.workspace import work_path
 
 
@@ -108,3 +108,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), toxicity.toxicity("text", model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
