@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import decontamination, language_id, nearest, pii, sentencepiece_codec, simhash, token_files, toxicity
+from basketlab.llm import chat_format, decontamination, language_id, nearest, pii, sentencepiece_codec, simhash, token_files, toxicity
 from basketlab.workspace import work_path
 
 
@@ -114,3 +114,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
     vectors = read(spark, data_dir, "embeddings")
     return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Formats conversations and reports what can be read back from the token ids."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
+    found = chat_format.read_conversations("tokens", "loss_mask", tokenizer)
+    read_back = chat_format.format_conversations(turns, tokenizer).select("conv_id", found.alias("found"))
+    listed = F.array_join(F.transform("found.turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return read_back.select(
+        "conv_id",
+        F.size("found.turns").cast("long").alias("n_turns"),
+        F.sha2(listed, 256).alias("turns_sha256"),
+        F.length("found.loss_text").cast("long").alias("loss_chars"),
+        F.sha2("found.loss_text", 256).alias("loss_sha256"),
+        F.length("found.written").cast("long").alias("formatted_chars"),
+    )
