@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import chat_format, decontamination, language_id, nearest, pii, sentencepiece_codec, simhash, token_files, toxicity
+from basketlab.llm import chat_format, decontamination, language_id, nearest, ngram_model, pii, sentencepiece_codec, simhash, token_files, toxicity
 from basketlab.workspace import work_path
 
 
@@ -130,3 +130,13 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.sha2("found.loss_text", 256).alias("loss_sha256"),
         F.length("found.written").cast("long").alias("formatted_chars"),
     )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of each document, learnt from four fifths of them."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", (fold("doc_id", 5) == 1).alias("held_out"))
+    folder = work_path(spark, "ngram_models", uuid.uuid4().hex)
+    model = ngram_model.learn_ngrams(docs.where("not held_out").select("text"), folder)
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
