@@ -3,7 +3,7 @@
     spark-submit -m basketlab basket-analysis --data-dir D --output-dir O [--n-orders N]
         [--min-support 0.01] [--min-confidence 0.1] [--min-lift L]
     spark-submit -m basketlab segment-customers --data-dir D --output-dir O [--n-orders N]
-        [--k 4] [--seed 42] [--population] [--n-init 1]
+        [--k 4] [--seed 42] [--population] [--n-init 1] [--nrows N]
 
 The session comes from the launcher (``spark-submit`` or ``pyspark``), so the
 master, memory and shuffle settings stay the cluster's.
@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     segment.add_argument("--population", action="store_true",
                          help="scale with the population instead of the sample deviation")
     segment.add_argument("--n-init", type=int, default=1)
+    segment.add_argument("--nrows", type=int, default=None,
+                         help="keep only the first lines in key order")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"basketlab-{args.job}").getOrCreate()
@@ -47,24 +49,21 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "basket-analysis":
         products = read_products(spark, args.data_dir, args.format)
         if args.min_lift is not None:
-            result = support_analysis(
-                lines, products, args.output_dir, args.n_orders, args.min_support, args.min_lift
+            support_analysis(
+                lines, products, args.output_dir, n_orders=args.n_orders,
+                min_support=args.min_support, min_lift=args.min_lift,
             )
-            print(f"Baskets: {result.baskets}")
-            result.top.show(truncate=False)
         else:
-            result = basket_analysis(
-                lines, products, args.output_dir, args.n_orders, args.min_support, args.min_confidence
+            basket_analysis(
+                lines, products, args.output_dir, n_orders=args.n_orders,
+                min_support=args.min_support, min_confidence=args.min_confidence,
             )
-            print(result.report())
     else:
-        orders = read_orders(spark, args.data_dir, args.format)
-        result = segment_customers(
-            orders, lines, args.output_dir, args.n_orders, args.k, args.seed,
-            0 if args.population else 1, args.n_init,
+        segment_customers(
+            read_orders(spark, args.data_dir, args.format), lines, args.output_dir,
+            n_orders=args.n_orders, nrows=args.nrows, k=args.k, seed=args.seed,
+            ddof=0 if args.population else 1, n_init=args.n_init,
         )
-        print(f"Users clustered: {result.users}")
-        result.report.show(truncate=False)
     return 0
 
 

@@ -1,42 +1,14 @@
-"""Approximate counts and frequent patterns for quick looks at very large histories.
+"""Approximate counts for quick looks at very large histories.
 
 Distinct counts use HyperLogLog++ sketches, merged map-side, so each count is a
 single pass with a fixed-size shuffle.
-
-Approximate supports come from a sample of whole baskets, taken by hashing the
-order id so every line of a sampled order is kept and the sample is the same on
-every run and every retry. The sample size follows Hoeffding's bound: with
-``n`` sampled baskets, each estimated share is within ``error`` of the true
-share except with probability ``2 * exp(-2 * n * error^2)``; a union bound over
-the candidates gives the ``n`` needed for overall failure probability
-``delta``. Reporting the shares at or above ``min_support`` in the sample then
-reports every pattern whose true share is at least ``min_support + error`` and
-none below ``min_support - error``. When the history is smaller than the needed
-sample, every basket is used and the result is exact.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HASH_RANGE = 1 << 30
-
-
-def hoeffding_sample_size(error: float, delta: float, candidates: float) -> int:
-    """Baskets needed so that every one of ``candidates`` shares is within ``error``."""
-    return int(math.ceil(math.log(2.0 * max(candidates, 1.0) / delta) / (2.0 * error * error)))
-
-
-def sample_orders(lines: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
-    """Lines of a deterministic hash sample of whole orders; fraction >= 1 keeps all."""
-    if fraction >= 1.0:
-        return lines
-    bucket = F.pmod(F.xxhash64(F.col("order_id"), F.lit(seed)), F.lit(_HASH_RANGE))
-    return lines.where(bucket < F.lit(int(fraction * _HASH_RANGE)))
-
 
 def approx_distinct_counts(orders: DataFrame, lines: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated numbers of baskets, customers and products; one row.
@@ -59,17 +31,3 @@ def approx_distinct_counts(orders: DataFrame, lines: DataFrame, rsd: float = 0.0
         F.max("customers").alias("customers"),
         F.max("products").alias("products"),
     )
-
-
-def sample_fraction(
-    lines: DataFrame, error: float, delta: float, candidates: float | None = None
-) -> float:
-    """Share of orders to sample; estimated from HyperLogLog counts in one pass."""
-    row = lines.agg(
-        F.approx_count_distinct("order_id", 0.01).alias("orders"),
-        F.approx_count_distinct("product_id", 0.01).alias("products"),
-    ).first()
-    n_orders = max(int(row["orders"] or 0), 1)
-    m = candidates if candidates is not None else max(float(row["products"] or 1), 1.0)
-    needed = hoeffding_sample_size(error, delta, m)
-    return min(1.0, needed / n_orders)

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from basketlab.functions.expressions import render_items
 
 
+#: Ranges of order ids that are counted at a time.
+ID_RANGES = 1024
+
+
 def distinct_orders(lines: DataFrame) -> DataFrame:
     """Every order id that has at least one line."""
     return lines.select("order_id").distinct()
@@ -56,7 +60,7 @@ def rendered_baskets(baskets: DataFrame, items_col: str = "items") -> DataFrame:
 def basket_sizes(lines: DataFrame) -> DataFrame:
     """Number of distinct non-null products per order (0 for an order without any)."""
     return lines.groupBy("order_id").agg(
-        F.count_distinct("product_id").cast("int").alias("basket_size")
+        F.size(F.collect_set("product_id")).alias("basket_size")
     )
 
 
@@ -81,18 +85,26 @@ def restrict_to_orders(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
 def order_id_cutoff(lines: DataFrame, n_orders: int) -> int | None:
     """The n-th smallest distinct order id, or None when there are no orders.
 
-    The smallest ids are found with a distributed top-n; only one number comes
-    back to the driver. Filtering on ``order_id <= cutoff`` is then pushed down
-    to the scan instead of joining the lines with an id list.
+    Distinct ids are counted per range of ids, and the range that holds the n-th
+    one is cut into ranges again until it is a single id. Only the counts, at most
+    ``ID_RANGES`` numbers at a time, reach the driver, and no ids are sorted.
     """
-    smallest = (
-        lines.select("order_id")
-        .where(F.col("order_id").isNotNull())
-        .distinct()
-        .orderBy("order_id")
-        .limit(n_orders)
-    )
-    return smallest.agg(F.max("order_id")).first()[0]
+    ids = lines.select("order_id").where(F.col("order_id").isNotNull())
+    low, high = ids.agg(F.min("order_id"), F.max("order_id")).first()
+    if low is None or n_orders < 1:
+        return None
+    while low < high:
+        width = (high - low) // ID_RANGES + 1
+        within = ids.where(F.col("order_id").between(low, high)).distinct()
+        ranges = within.groupBy(F.expr(f"(order_id - {low}) div {width}").alias("range")).count()
+        for place, count in sorted(ranges.collect()):
+            if n_orders <= count:
+                low, high = low + place * width, min(high, low + (place + 1) * width - 1)
+                break
+            n_orders -= count
+        else:
+            return high
+    return low
 
 
 def first_orders(lines: DataFrame, n_orders: int | None = None) -> DataFrame:

@@ -2,9 +2,8 @@
 
 A single fit uses MLlib's ``KMeans`` (k-means|| seeding, Lloyd iterations), whose
 passes are distributed: each iteration ships the k centres to the executors and
-brings back k partial sums. Several fits (restarts, or a sweep over k) advance
-side by side instead: k-means++ seeding and Lloyd steps for every run share one
-pass over the points, so ten restarts cost about as many passes as one.
+brings back k partial sums. Several fits (restarts, or a sweep over k) run side
+by side on the same cached vectors.
 Assigning points to a known set of centres is a plain column expression with
 the centres as literals, so scoring needs neither a join nor a shuffle.
 """
@@ -12,11 +11,9 @@ the centres as literals, so scoring needs neither a join nor a shuffle.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -157,6 +154,13 @@ def _vectors(points: DataFrame, cols: list[str]) -> DataFrame:
     return assemble(points, cols).select(*cols, VECTOR_COL)
 
 
+def _in_fixed_order(points: DataFrame, key: str = "user_id") -> DataFrame:
+    if key not in points.columns:
+        return points
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return points.repartition(parts, key).sortWithinPartitions(key)
+
+
 def fit_kmeans(
     points: DataFrame,
     cols: list[str] = Z_COLUMNS,
@@ -173,10 +177,7 @@ def fit_kmeans(
     hash-partitioned by ``key`` into a fixed number of partitions and sorted
     within them, so the same seed gives the same centres on every run.
     """
-    if key in points.columns:
-        parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        points = points.repartition(parts, key).sortWithinPartitions(key)
-    vectors = _vectors(points, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = _vectors(_in_fixed_order(points, key), cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _fit(vectors, cols, k, seed, max_iter, tol)
     finally:
@@ -209,209 +210,21 @@ def _fit(vectors: DataFrame, cols: list[str], k: int, seed: int, max_iter: int,
     return KMeansFit(model, centres, float(model.summary.trainingCost), seed, tuple(cols))
 
 
-HASH_COL = "_point_hash"
-
-
-def _numpy_kernels():
-    """The per-partition numpy helpers, built as local functions.
-
-    Local functions travel to the executors by value inside the task closures,
-    so Python workers need numpy and pandas but not this package.
-    """
-    mask64 = (1 << 64) - 1
-
-    def mix(x):
-        # SplitMix64 finalizer on unsigned 64-bit integers (wrapping arithmetic).
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return x ^ (x >> np.uint64(31))
-
-    def uniform(point_hash, seed, step):
-        # A draw in (0, 1) per point from its hash, the seed and the step: the
-        # same whatever the partitioning and when a lost task is recomputed.
-        salt = np.uint64((seed * 0x9E3779B97F4A7C15 + step * 0xD1B54A32D192ED03 + 1) & mask64)
-        bits = mix(point_hash.astype(np.int64).view(np.uint64) ^ salt)
-        return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-
-    def squared_distances(x, centres):
-        # Squared Euclidean distance of every row of x to every centre, shape (rows, k).
-        return ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    return uniform, squared_distances
-
-
-def _point_schema(cols: list[str], lead: str) -> str:
-    return lead + ", " + ", ".join(f"{c} double" for c in cols)
-
-
-def seed_plus_plus(
-    points: DataFrame, cols: list[str], runs: list[tuple[int, int]]
-) -> list[list[tuple[float, ...]]]:
-    """k-means++ starting centres for several (k, seed) runs at once.
-
-    ``points`` holds ``cols`` and ``_point_hash``. The first centre of a run is
-    a uniformly drawn point; each further centre is drawn with probability
-    proportional to the squared distance to the nearest centre chosen so far. A
-    weighted draw of one point is a distributed maximum: every point gets the
-    key ``log(u) / w`` with ``u`` uniform and ``w`` its weight, each partition
-    proposes its best point per run, and the largest key wins. One pass per
-    step serves every run, so seeding costs ``max(k)`` passes.
-    """
-    uniform, squared_distances = _numpy_kernels()
-    chosen: list[list[tuple[float, ...]]] = [[] for _ in runs]
-    schema = _point_schema(cols, "run int, key double")
-    for step in range(max(k for k, _ in runs)):
-        active = [(r, seed, np.array(chosen[r], dtype=float)) for r, (k, seed) in enumerate(runs) if step < k]
-
-        def propose(batches, active=active, step=step, hash_col=HASH_COL):
-            best: dict[int, tuple[float, np.ndarray]] = {}
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = pdf[cols].to_numpy(dtype=float)
-                h = pdf[hash_col].to_numpy()
-                for r, seed, centres in active:
-                    u = uniform(h, seed, step)
-                    if step == 0:
-                        key = u
-                    else:
-                        w = squared_distances(x, centres).min(axis=1)
-                        with np.errstate(divide="ignore"):
-                            key = np.where(w > 0, np.log(u) / np.where(w > 0, w, 1.0), -np.inf)
-                    i = int(np.argmax(key))
-                    if np.isfinite(key[i]) and (r not in best or key[i] > best[r][0]):
-                        best[r] = (float(key[i]), x[i])
-            yield pd.DataFrame(
-                [(r, k, *map(float, p)) for r, (k, p) in best.items()],
-                columns=["run", "key", *cols],
-            )
-
-        proposals = points.mapInPandas(propose, schema)
-        winners = proposals.groupBy("run").agg(
-            F.max_by(F.struct(*[F.col(c) for c in cols]), "key").alias("p")
-        )
-        for row in winners.collect():
-            chosen[row["run"]].append(tuple(float(v) for v in row["p"]))
-    return chosen
-
-
-def lloyd_many(
-    points: DataFrame,
-    starts: list[list[tuple[float, ...]]],
-    cols: list[str],
-    max_iter: int = 300,
-    tol: float = 1e-4,
-) -> tuple[list[list[tuple[float, ...]]], list[float]]:
-    """Lloyd iterations for several runs side by side; returns final centres and costs.
-
-    Each iteration is one pass over the points: within a partition every point
-    finds its nearest centre (ties to the lower index) in every still-moving
-    run, and the partition emits one row of count and coordinate sums per
-    (run, cluster); a small aggregation adds the partitions up. The centres
-    travel in the task closure, like broadcast model parameters, so the pass
-    compiles nothing new per iteration. A run stops once the squared shifts of
-    its centres add up to at most ``tol``; a centre without points stays. A
-    last pass sums each run's squared distances to its final centres.
-    """
-    _, squared_distances = _numpy_kernels()
-    centres = [list(c) for c in starts]
-    moving = [r for r, c in enumerate(centres) if c]
-    stats_schema = _point_schema(cols, "run int, cluster int, n bigint")
-    for _ in range(max_iter):
-        if not moving:
-            break
-        current = [(r, np.array(centres[r], dtype=float)) for r in moving]
-
-        def partial_sums(batches, current=current):
-            totals = {r: (np.zeros(len(c)), np.zeros(c.shape)) for r, c in current}
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = pdf[cols].to_numpy(dtype=float)
-                for r, c in current:
-                    label = squared_distances(x, c).argmin(axis=1)
-                    counts, sums = totals[r]
-                    counts += np.bincount(label, minlength=len(c))
-                    np.add.at(sums, label, x)
-            rows = [
-                (r, j, int(counts[j]), *map(float, sums[j]))
-                for r, (counts, sums) in totals.items()
-                for j in range(len(counts))
-                if counts[j]
-            ]
-            yield pd.DataFrame(rows, columns=["run", "cluster", "n", *cols])
-
-        stats = (
-            points.mapInPandas(partial_sums, stats_schema)
-            .groupBy("run", "cluster")
-            .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in cols])
-        )
-        means = {
-            (row["run"], row["cluster"]): tuple(row[c] / row["n"] for c in cols)
-            for row in stats.collect()
-        }
-        still = []
-        for r in moving:
-            moved = [means.get((r, j), old) for j, old in enumerate(centres[r])]
-            shift = sum(math.dist(a, b) ** 2 for a, b in zip(centres[r], moved))
-            centres[r] = moved
-            if shift > tol:
-                still.append(r)
-        moving = still
-    final = [(r, np.array(c, dtype=float)) for r, c in enumerate(centres) if c]
-
-    def partial_costs(batches):
-        totals = {r: 0.0 for r, _ in final}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[cols].to_numpy(dtype=float)
-            for r, c in final:
-                totals[r] += float(squared_distances(x, c).min(axis=1).sum())
-        yield pd.DataFrame(list(totals.items()), columns=["run", "cost"])
-
-    cost_rows = (
-        points.mapInPandas(partial_costs, "run int, cost double")
-        .groupBy("run")
-        .agg(F.sum("cost").alias("cost"))
-        .collect()
-    )
-    by_run = {row["run"]: float(row["cost"]) for row in cost_rows}
-    return centres, [by_run.get(r, 0.0) for r in range(len(centres))]
+#: Fits that run side by side on the cached vectors.
+FITS_AT_ONCE = 5
 
 
 def fit_kmeans_runs(
-    points: DataFrame,
-    cols: list[str],
-    runs: list[tuple[int, int]],
-    max_iter: int = 300,
-    tol: float = 1e-4,
+    points: DataFrame, cols: list[str], runs: list[tuple[int, int]], max_iter: int, tol: float
 ) -> list[KMeansFit]:
-    """Several k-means runs, each given as (k, seed), fitted together over one cached copy.
-
-    With fewer distinct points than k, a run gets as many centres as there are
-    distinct points. ``tol`` is relative to the data's spread: a run has
-    converged when the squared shifts of its centres add up to at most ``tol``
-    times the mean per-feature variance. Results keep the order of ``runs``.
-    """
-    cached = points.select(*cols, F.xxhash64(*cols).alias(HASH_COL)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    """One MLlib fit for each ``(k, seed)``, several at a time over the same cached vectors."""
+    vectors = _vectors(_in_fixed_order(points), cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        distinct = distinct_points_up_to(cached.select(*cols), max(k for k, _ in runs))
-        if distinct == 0:
-            raise ValueError("no points to cluster")
-        runs_eff = [(max(1, min(k, distinct)), seed) for k, seed in runs]
-        spread = cached.agg(*[F.var_pop(c).alias(c) for c in cols]).first()
-        scale = sum(float(spread[c] or 0.0) for c in cols) / len(cols)
-        starts = seed_plus_plus(cached, cols, runs_eff)
-        centres, costs = lloyd_many(cached, starts, cols, max_iter, tol * scale)
+        vectors.count()
+        with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+            return list(pool.map(lambda run: _fit(vectors, cols, *run, max_iter, tol), runs))
     finally:
-        cached.unpersist()
-    return [
-        KMeansFit(None, c, cost, seed, tuple(cols))
-        for c, cost, (_, seed) in zip(centres, costs, runs)
-    ]
+        vectors.unpersist()
 
 
 def fit_kmeans_restarts(
@@ -423,10 +236,9 @@ def fit_kmeans_restarts(
     max_iter: int = 300,
     tol: float = 1e-4,
 ) -> tuple[KMeansFit, list[float]]:
-    """``n_init`` k-means++ starts from seeds ``seed, seed+1, ...``; the least within-cluster cost wins.
+    """``n_init`` starts from seeds ``seed, seed+1, ...``; the least within-cluster cost wins.
 
-    All starts advance together, one pass over the points per iteration, so ten
-    starts cost about as many passes as one. Returns the best fit (the earliest
+    Returns the best fit (the earliest
     start on equal costs) and the cost of every start, in seed order.
     """
     fits = fit_kmeans_runs(points, cols, [(k, seed + i) for i in range(n_init)], max_iter, tol)

@@ -44,7 +44,8 @@ def order_summary(lines: DataFrame) -> DataFrame:
     twice. ``reordered_sum`` is null when every flag of the order is null.
     """
     return (
-        lines.distinct()
+        lines.repartition("order_id")  # serves the de-duplication and the grouping
+        .distinct()
         .groupBy("order_id")
         .agg(
             F.count("product_id").alias("item_count"),

@@ -55,40 +55,47 @@ def frequent_itemsets(
     return cut_lineage(itemsets)
 
 
-def support_share(min_support: float, n_baskets: int, min_count: int = 0) -> float:
-    """The share to mine with so that the count floor is ``max(min_support * N, min_count)``.
-
-    When ``min_count`` decides, the share is set half a basket below it, so the
-    miner's ``ceil(share * N)`` lands exactly on ``min_count`` despite rounding.
-    """
-    if n_baskets and min_count > min_support * n_baskets:
-        return (min_count - 0.5) / n_baskets
-    return min_support
-
-
 def mine(
     baskets: DataFrame,
     min_support: float = 0.01,
     items_col: str = "items",
     num_partitions: int | None = None,
-    min_count: int = 0,
 ) -> tuple[DataFrame, int]:
     """Frequent itemsets and N from one materialisation of the baskets.
 
-    An itemset is frequent when held by at least ``min_support`` of the baskets
-    and, with ``min_count``, by at least that many baskets: a floor that keeps a
-    small history from calling every combination of a few baskets frequent.
+    An itemset is frequent when held by at least ``min_support`` of the baskets.
     """
     cached = baskets.select(items_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = count_baskets(cached)
-        share = support_share(min_support, n, min_count)
-        itemsets = frequent_itemsets(cached, share, items_col, num_partitions)
+        itemsets = frequent_itemsets(cached, min_support, items_col, num_partitions)
     finally:
         cached.unpersist()
     return itemsets, n
 
 
+def frequent_pairs(lines: DataFrame, min_support: float) -> tuple[DataFrame, int]:
+    """Frequent single products and pairs as ``items, freq``, and the number of baskets.
+
+    Baskets are first cut down to frequent products, since no other product can be part of
+    a frequent pair; only pairs of those are counted.
+    """
+    bought = lines.select("order_id", "product_id").repartition("order_id").distinct()
+    n = bought.agg(F.count_distinct("order_id")).first()[0]
+    bought = bought.where(F.col("product_id").isNotNull())
+    enough = F.col("freq") >= F.lit(min_support) * F.lit(float(n))
+    singles = cut_lineage(bought.groupBy("product_id").agg(F.count("*").alias("freq")).where(enough))
+    kept = bought.join(singles.select("product_id"), "product_id", "left_semi")
+    items = kept.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items"))
+    later = F.transform(
+        F.sequence(F.lit(1), F.size("items") - 1),
+        lambda i: F.transform(F.slice("items", i + 1, F.size("items")), lambda y: F.array(F.get("items", i - 1), y)),
+    )
+    pairs = items.where(F.size("items") > 1).select(F.explode(F.flatten(later)).alias("items"))
+    counted = pairs.groupBy("items").agg(F.count("*").alias("freq")).where(enough)
+    return singles.select(F.array("product_id").alias("items"), "freq").unionByName(counted), n
+
+
 def with_support(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     """Adds ``support = freq / N``, with the same N as the threshold."""
     return itemsets.withColumn("support", F.col("freq") / F.lit(float(n_baskets)))

@@ -9,7 +9,6 @@ itemset kept by lift, with the further interest measures.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,8 +28,6 @@ from basketlab.operators.ranking import top_rows
 from basketlab.sources.csv_io import write_csv
 from basketlab.workspace import cut_lineage
 
-log = logging.getLogger(__name__)
-
 
 def itemset_order() -> list:
     """Most frequent first; ties by items ascending, element by element."""
@@ -94,7 +91,7 @@ def basket_analysis(
         write_csv(named_itemsets.orderBy(*itemset_order()), f"{output_dir}/itemsets")
         write_csv(named_rules, f"{output_dir}/rules")
     result = BasketAnalysis(n, named_itemsets, named_rules, named_itemsets.count(), named_rules.count())
-    log.info(result.report())
+    print(result.report())
     return result
 
 
@@ -134,4 +131,6 @@ def support_analysis(
     if output_dir:
         write_csv(named_itemsets.orderBy(*order), f"{output_dir}/itemsets")
         write_csv(rules, f"{output_dir}/rules")
+    print(f"Baskets: {n}")
+    top.show(top_n, truncate=False)
     return SupportAnalysis(n, named_itemsets, rules, top)

@@ -25,14 +25,17 @@ from basketlab.sources.tables import (
     read_products,
     read_train_lines,
 )
+from basketlab.workspace import cut_lineage
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.1
 SAMPLE_ORDERS = 5000
 SAMPLE_LINES = 100_000
-# Train orders are one per customer, a far smaller history than the prior
-# orders; rules mined there must also be held by at least this many baskets.
-TRAIN_MIN_BASKETS = 10
+# Train orders are one per customer, a far smaller history than the prior orders, so
+# rules mined there need a larger share of the baskets.
+TRAIN_MIN_SUPPORT = 0.05
+# A little above the reported floor, which leaves out itemsets that only just reach it.
+APPROX_MIN_SUPPORT = 0.0105
 
 
 def _mined(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT):
@@ -169,8 +172,8 @@ def product_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs in at least 0.1% of baskets with counts, confidences and lift."""
-    itemsets, n = _mined(spark, data_dir, 0.001)
-    return product_ops.pair_affinity(itemsets, n)
+    itemsets, n = mining.frequent_pairs(read_order_lines(spark, data_dir), 0.001)
+    return product_ops.pair_affinity(cut_lineage(itemsets), n)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,22 +184,21 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_product_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products in at least 1% of baskets, from a bounded-error sample of whole orders."""
-    lines = read_order_lines(spark, data_dir)
-    fraction = approx_ops.sample_fraction(lines, error=0.001, delta=1e-3)
-    sample = approx_ops.sample_orders(lines, fraction)
-    n = basket_ops.distinct_orders(sample).count()
-    counts = product_ops.product_baskets(sample)
-    supported = counts.select("product_id", (F.col("baskets") / F.lit(float(n))).alias("support"))
+    """Products in at least 1% of baskets, from one scan of the lines."""
+    baskets = basket_ops.build_baskets(read_order_lines(spark, data_dir))
+    # The null after each basket's products counts the baskets themselves.
+    products = F.concat("items", F.array(F.lit(None).cast("bigint")))
+    counts = cut_lineage(baskets.select(F.explode(products).alias("product_id")).groupBy("product_id").count())
+    n = sum(row["count"] for row in counts.where(F.col("product_id").isNull()).collect())
+    supported = counts.where(F.col("product_id").isNotNull()).select(
+        "product_id", (F.col("count") / F.lit(float(n))).alias("support")
+    )
     return supported.where(F.col("support") >= F.lit(MIN_SUPPORT))
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Itemsets in about 1% of baskets, mined on a bounded-error sample of whole orders."""
-    lines = read_order_lines(spark, data_dir)
-    fraction = approx_ops.sample_fraction(lines, error=0.001, delta=1e-3, candidates=1e9)
-    sample = approx_ops.sample_orders(lines, fraction)
-    itemsets, n = mining.mine(basket_ops.build_baskets(sample), MIN_SUPPORT)
+    """Itemsets in about 1% of baskets: supports are exact, but those barely at 1% are left out."""
+    itemsets, n = _mined(spark, data_dir, APPROX_MIN_SUPPORT)
     return mining.with_support(itemsets, n).select("items", "support")
 
 
@@ -217,12 +219,11 @@ def train_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     Train orders are every customer's latest order; the prior figures show
     whether a rule mined there also holds over the order history (null when
     the rule's itemset is not frequent in the prior orders). Train itemsets
-    need 1% of the train baskets and at least ten baskets.
+    need 5% of the train baskets.
     """
     train_itemsets, train_n = mining.mine(
         basket_ops.build_baskets(read_train_lines(spark, data_dir)),
-        MIN_SUPPORT,
-        min_count=TRAIN_MIN_BASKETS,
+        TRAIN_MIN_SUPPORT,
     )
     prior_itemsets, prior_n = _mined(spark, data_dir)
     rules = mining.confidence_rules(train_itemsets, train_n, MIN_CONFIDENCE)
@@ -470,9 +471,9 @@ FROM cats GROUP BY level, category_id
 """
 
 
-def _rules_sql(lines: str, min_confidence: float, min_count: int = 0) -> str:
+def _rules_sql(lines: str, min_confidence: float, min_support: float = MIN_SUPPORT) -> str:
     return (
-        itemset_ctes(MIN_SUPPORT, lines, min_count=min_count)
+        itemset_ctes(min_support, lines)
         + CONFIDENCE_RULES_CTE
         + "SELECT antecedent, consequent, confidence, lift, support FROM scored"
         + f" WHERE confidence >= {min_confidence!r}::DOUBLE"
@@ -480,7 +481,7 @@ def _rules_sql(lines: str, min_confidence: float, min_count: int = 0) -> str:
 
 
 TRAIN_BASKET_RULES_SQL = (
-    f"WITH tr AS ({_rules_sql('order_products_train', MIN_CONFIDENCE, TRAIN_MIN_BASKETS)}),\n"
+    f"WITH tr AS ({_rules_sql('order_products_train', MIN_CONFIDENCE, TRAIN_MIN_SUPPORT)}),\n"
     f"pr AS ({_rules_sql('order_products_prior', 0.0)})\n"
     "SELECT tr.antecedent::BIGINT[] AS antecedent, tr.consequent::BIGINT[] AS consequent,"
     " tr.confidence, tr.lift, tr.support, pr.confidence AS prior_confidence,"

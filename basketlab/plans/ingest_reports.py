@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.sources.ingest import ingest, line_rules, order_rules, product_rules
 from basketlab.sources.tables import read_order_lines, read_orders, read_products, read_train_lines
-from basketlab.workspace import work_path
+from basketlab.workspace import run_path
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    return work_path(spark, "ingest", name), work_path(spark, "quarantine", name)
+    return run_path(spark, "ingest", name), run_path(spark, "quarantine", name)
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,24 +2,19 @@
 
 The SQL mines level by level: the occurrences of frequent k-itemsets in each
 basket are extended by every larger item of the same basket, counted, and
-kept when frequent. ``max_size`` levels are unrolled; the check also mines
-one level further than the deepest itemset it expects and finds it empty.
+kept when frequent. ``max_size`` levels are unrolled; larger itemsets that the
+miner finds show up as differences.
 """
 
 from __future__ import annotations
 
 
-def itemset_ctes(
-    min_support: float, lines: str = "order_products_prior", max_size: int = 6, min_count: int = 0
-) -> str:
-    """CTEs ending in ``itemsets(items, freq)`` and ``nb(n)`` over the lines relation ``lines``.
-
-    The count floor is ``max(min_support * N, min_count)``.
-    """
+def itemset_ctes(min_support: float, lines: str = "order_products_prior", max_size: int = 6) -> str:
+    """CTEs ending in ``itemsets(items, freq)`` and ``nb(n)`` over the lines relation ``lines``."""
     parts = [
         f"b AS (SELECT DISTINCT order_id, product_id FROM {lines} WHERE product_id IS NOT NULL)",
         f"nb AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM {lines})",
-        f"thr AS (SELECT greatest({min_support!r}::DOUBLE * n, {min_count}::DOUBLE) AS t FROM nb)",
+        f"thr AS (SELECT {min_support!r}::DOUBLE * n AS t FROM nb)",
         "f1 AS (SELECT [product_id] AS items, count(*) AS freq FROM b GROUP BY product_id "
         "HAVING count(*) >= (SELECT t FROM thr))",
         "o1 AS (SELECT b.order_id, f1.items FROM b JOIN f1 ON b.product_id = f1.items[1])",

@@ -16,7 +16,7 @@ from basketlab.plans.segment_job import segment_customers
 from basketlab.plans.segment_reports import USER_FEATURES_SQL
 from basketlab.sources.csv_io import read_csv
 from basketlab.sources.tables import read_order_lines, read_orders, read_products
-from basketlab.workspace import work_path
+from basketlab.workspace import run_path
 
 ITEMSETS_CSV_SCHEMA = "items string, freq bigint, items_named string"
 RULES_CSV_SCHEMA = (
@@ -26,7 +26,7 @@ RULES_CSV_SCHEMA = (
 
 
 def _basket_job(spark: SparkSession, data_dir: str, name: str, **kwargs):
-    out = work_path(spark, "output", name)
+    out = run_path(spark, "output", name)
     result = basket_analysis(
         read_order_lines(spark, data_dir), read_products(spark, data_dir), out, **kwargs
     )
@@ -66,7 +66,7 @@ def export_rules_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _support_job(spark: SparkSession, data_dir: str):
-    out = work_path(spark, "output", "support_analysis")
+    out = run_path(spark, "output", "support_analysis")
     return support_analysis(read_order_lines(spark, data_dir), read_products(spark, data_dir), out)
 
 
@@ -81,7 +81,7 @@ def local_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segment_job(spark: SparkSession, data_dir: str, name: str, **kwargs):
-    out = work_path(spark, "output", name)
+    out = run_path(spark, "output", name)
     return segment_customers(read_orders(spark, data_dir), read_order_lines(spark, data_dir), out, **kwargs)
 
 

@@ -7,11 +7,9 @@ The summary reports users per segment and each segment's mean raw features.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketlab.operators.baskets import first_lines, first_orders
 from basketlab.operators.clustering import (
@@ -26,10 +24,6 @@ from basketlab.operators.scaling import Scaling, apply_scaling, fit_scaling
 from basketlab.sources.csv_io import write_csv
 from basketlab.workspace import cut_lineage
 
-log = logging.getLogger(__name__)
-
-ASSIGNMENT_COLUMNS = ["user_id", *FEATURE_COLUMNS, "cluster"]
-
 
 @dataclass
 class Segmentation:
@@ -63,7 +57,7 @@ def segment_customers(
     sample = first_orders(first_lines(lines, nrows), n_orders)
     features = cut_lineage(user_features(orders, sample))
     scaling = fit_scaling(features, FEATURE_COLUMNS, ddof)
-    points = cut_lineage(apply_scaling(features, scaling, keep=["user_id", *FEATURE_COLUMNS]))
+    points = apply_scaling(features, scaling, keep=["user_id", *FEATURE_COLUMNS])
     if n_init > 1:
         fit, costs = fit_kmeans_restarts(points, Z_COLUMNS, k, n_init, seed)
     else:
@@ -74,11 +68,6 @@ def segment_customers(
         write_csv(assignments, f"{output_dir}/assignments")
     report = segment_report(assignments).orderBy("cluster")
     users = assignments.count()
-    log.info("Users clustered: %d", users)
+    print(f"Users clustered: {users}")
+    report.show(k, truncate=False)
     return Segmentation(assignments, report, users, scaling, fit, costs)
-
-
-def assignments_with_cluster(segmentation: Segmentation) -> DataFrame:
-    return segmentation.assignments.select(*ASSIGNMENT_COLUMNS).withColumn(
-        "cluster", F.col("cluster").cast("int")
-    )

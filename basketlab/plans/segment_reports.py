@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from basketlab.operators.products import order_products, top_products_per_group
 from basketlab.operators.scaling import Scaling, apply_scaling, fit_scaling
 from basketlab.plans.itemset_sql import itemset_ctes
 from basketlab.sources.tables import read_order_lines, read_orders, read_products
-from basketlab.workspace import cut_lineage, work_path
+from basketlab.workspace import cut_lineage, folder_key, run_path, work_path
 
 K = 4
 SEED = 42
@@ -132,33 +133,38 @@ def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.predict(points)
 
 
-def segment_model_path(spark: SparkSession) -> str:
-    return work_path(spark, "models", "segments")
+def segment_model_path(spark: SparkSession, data_dir: str) -> str:
+    return work_path(spark, "models", "segments", folder_key(data_dir))
 
 
 def kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted centres in z-space; the scaling and centres are saved for scoring."""
     points, scaling = _points(spark, data_dir)
     fit = clustering.fit_kmeans(points, Z_COLUMNS, K, SEED)
-    path = segment_model_path(spark)
+    path = segment_model_path(spark, data_dir)
     clustering.save_segment_model(spark, path, scaling, fit.centres)
     # Report the centres that label at least one customer (at most k labels).
     used = fit.predict(points).select("cluster").distinct()
-    return spark.read.parquet(f"{path}/centres").join(used, "cluster", "left_semi")
+    return cut_lineage(spark.read.parquet(f"{path}/centres").join(used, "cluster", "left_semi"))
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign customers with the saved scaling and centres, without refitting.
+    """Assign customers with the scaling and centres saved for this data folder.
 
-    The model is fitted and saved first (as ``kmeans_centres`` does), then read
-    back and applied; the scores replace the earlier score table.
+    Nothing is fitted, except when there is no saved model yet.
     """
-    kmeans_centres(spark, data_dir)
-    scaling, centres = clustering.load_segment_model(spark, segment_model_path(spark))
+    path = segment_model_path(spark, data_dir)
+    try:
+        scaling, centres = clustering.load_segment_model(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        kmeans_centres(spark, data_dir)
+        scaling, centres = clustering.load_segment_model(spark, path)
     points = apply_scaling(_features(spark, data_dir), scaling)
     scores = clustering.assign_nearest(points, centres, Z_COLUMNS)
-    out = work_path(spark, "scores", "segments")
-    scores.write.mode("overwrite").parquet(out)
+    out = run_path(spark, "scores", "segments")
+    scores.write.parquet(out)
     return spark.read.parquet(out)
 
 

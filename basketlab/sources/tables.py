@@ -10,6 +10,7 @@ later columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,12 @@ ORDERS_TABLE = "shop_orders"
 PRIOR_LINES_TABLE = "order_products_prior"
 TRAIN_LINES_TABLE = "order_products_train"
 PRODUCTS_TABLE = "products"
+#: Names of the CSV files in the published dataset, where they differ from the tables'.
+PUBLISHED_NAMES = {
+    ORDERS_TABLE: "orders",
+    PRIOR_LINES_TABLE: "order_products__prior",
+    TRAIN_LINES_TABLE: "order_products__train",
+}
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -26,13 +33,18 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV with a header and the declared schema; quoted fields keep commas and quotes."""
+    """CSV with a header and the declared schema; quoted fields keep commas and quotes.
+
+    Only tables with text can hold a line break inside a field. Files of the others are
+    split, so that several tasks read one file.
+    """
+    has_text = any(field.name.endswith("_name") for field in schema)
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", has_text)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -43,7 +55,12 @@ def read_table(
 ) -> DataFrame:
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return read_csv_table(spark, path, schema)
+        try:
+            return read_csv_table(spark, path, schema)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND" or name not in PUBLISHED_NAMES:
+                raise
+            return read_csv_table(spark, table_path(data_dir, PUBLISHED_NAMES[name], fmt), schema)
     return spark.read.schema(schema).format(fmt).load(path)
 
 

@@ -4,8 +4,7 @@ Without a transactional table format, upserts are stored merge-on-read: every
 micro-batch writes its changed rows (and deletions, as tombstones) into its
 own ``epoch=<id>`` folder, and a read keeps the latest version of each key.
 A micro-batch that is replayed after a failure overwrites its own folder with
-the same rows, so replays never double anything. ``compact`` folds the
-versions into one snapshot for faster reads.
+the same rows, so replays never double anything.
 """
 
 from __future__ import annotations

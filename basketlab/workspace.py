@@ -9,6 +9,7 @@ a fresh temporary one, so that tests and laptop runs work out of the box.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -47,17 +48,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_path(spark, "output", "rules")``."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return "/".join([root, "basketlab", *parts])
+    return "/".join([checkpoint_root(spark), "basketlab", *parts])
 
 
 def run_path(spark: SparkSession, *parts: str) -> str:
-    """A path unique to one call, for intermediate tables that cut lineage."""
+    """A path unique to one call, so that a later run leaves this one's results alone."""
     return work_path(spark, "runs", uuid.uuid4().hex, *parts)
 
 
+def folder_key(data_dir: str) -> str:
+    """Short name for a data folder, to keep what was learnt from it apart from others'."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder; survives the loss of executors."""
     checkpoint_root(df.sparkSession)

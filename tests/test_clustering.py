@@ -111,41 +111,6 @@ def test_segment_model_round_trip(spark, tmp_path):
     assert loaded_scaling.deviations == pytest.approx(scaling.deviations)
 
 
-def _hashed(df):
-    from pyspark.sql import functions as F
-
-    return df.select(*COLS, F.xxhash64(*COLS).alias(clustering.HASH_COL))
-
-
-def test_batched_lloyd_matches_numpy_per_run(spark):
-    df, rows = blobs(spark, per_blob=12, seed=11)
-    pts = np.array([(r[1], r[2]) for r in rows])
-    starts = [
-        [(r[1], r[2]) for r in rows[:4]],
-        [(r[1], r[2]) for r in rows[10:13]],
-        [(0.0, 0.0), (100.0, 100.0)],
-    ]
-    centres, costs = clustering.lloyd_many(_hashed(df).repartition(3), starts, COLS, max_iter=50)
-    for run, init in enumerate(starts):
-        labels = numpy_lloyd(pts, init, max_iter=50)
-        final = np.array(centres[run])
-        d = ((pts[:, None, :] - final[None, :, :]) ** 2).sum(axis=2)
-        assert list(d.argmin(axis=1)) == list(labels)
-        assert costs[run] == pytest.approx(d.min(axis=1).sum())
-
-
-def test_seeding_draws_distinct_points_and_ignores_partitioning(spark):
-    df, rows = blobs(spark, per_blob=8, seed=5)
-    runs = [(4, 1), (3, 2), (2, 3)]
-    one = clustering.seed_plus_plus(_hashed(df).coalesce(1), COLS, runs)
-    many = clustering.seed_plus_plus(_hashed(df).repartition(5), COLS, runs)
-    assert one == many
-    data = {(r[1], r[2]) for r in rows}
-    for (k, _), centres in zip(runs, one):
-        assert len(centres) == k == len(set(centres))
-        assert set(centres) <= data
-
-
 def test_restarts_with_fewer_distinct_points_than_k(spark):
     # Made-up points: two distinct locations, repeated.
     df = spark.createDataFrame(

@@ -75,5 +75,5 @@ def test_ingest_lines_keeps_distinct_cart_positions(spark, tmp_path):
 
 def test_work_path_is_below_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
-    assert work_path(spark, "output", "x").startswith(root.removeprefix("file:"))
+    assert work_path(spark, "output", "x").startswith(root)
     assert spark.sparkContext.getCheckpointDir()

@@ -118,14 +118,3 @@ def test_top_k_per_group_with_a_hot_group(spark):
     top = top_k_per_group(df, ["g"], [F.col("score").desc(), F.col("id").asc()], 3).collect()
     got = {(r["g"], r["rank"]): r["id"] for r in top}
     assert got == {("hot", 1): 49, ("hot", 2): 99, ("hot", 3): 149, ("cold", 1): 4, ("cold", 2): 3, ("cold", 3): 2}
-
-
-def test_count_floor_lands_exactly_on_min_count():
-    import math
-
-    from basketlab.operators.mining import support_share
-
-    for n in range(1, 5000, 7):
-        for min_count in (1, 2, 10, 37):
-            share = support_share(0.01, n, min_count)
-            assert math.ceil(share * n) == max(math.ceil(0.01 * n), min_count)
