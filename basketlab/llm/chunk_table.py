@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import sys
 from array import array
 from collections.abc import Callable
-from types import SimpleNamespace
 
 import numpy as np
 
 #: Chunks that a table holds before it starts anew, which bounds its memory.
-MAX_CHUNKS = 1 << 20
+MAX_CHUNKS = 1 << 19
 #: Texts to pass to ``encode`` at a time, so that new chunks are encoded in large batches.
 TEXTS_AT_ONCE = 256
 
@@ -33,11 +31,3 @@ class ChunkTable:
         if new := list(set().union(*texts).difference(self._ids)):
             self._ids.update(zip(new, (array("i", ids).tobytes() for ids in self._encode_all(new))))
         return [np.frombuffer(b"".join(map(self._ids.__getitem__, chunks)), np.int32) for chunks in texts]
-
-
-def worker_table(name: str, make: Callable[[], ChunkTable]) -> ChunkTable:
-    """The table called ``name`` of this process; tasks that run in one Python worker share it."""
-    tables = vars(sys.modules.setdefault("basketlab_worker_tables", SimpleNamespace()))
-    if name not in tables:
-        tables[name] = make()
-    return tables[name]

@@ -21,7 +21,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 #: n-gram counts that a task gathers before it adds up equal ones.
-PENDING_COUNTS = 1 << 21
+PENDING_COUNTS = 1 << 20
 
 
 def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:

@@ -2,13 +2,12 @@
 
 SentencePiece turns spaces into a marker character. If no piece has a marker after another
 character, pieces can't reach from one marked word into the next, so each distinct marked
-word is segmented once per Python worker and the ids are joined back in the order of the words.
+word is segmented once per task and the ids are joined back in the order of the words.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketlab.llm.chunk_table import TEXTS_AT_ONCE, ChunkTable, worker_table
+from basketlab.llm.chunk_table import TEXTS_AT_ONCE, ChunkTable
 
 MARKER = "▁"
 MARKED_WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
@@ -51,7 +50,7 @@ def codec(text: str | Column, model: bytes) -> Column:
     @F.arrow_udf("ids array<int>, decoded string")
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = load(model)
-        encode, end = _encoder(processor, zlib.crc32(model)), processor.eos_id()
+        encode, end = _encoder(processor), processor.eos_id()
         for batch in batches:
             ids, decoded = [], []
             for at in range(0, len(batch), TEXTS_AT_ONCE):
@@ -67,9 +66,9 @@ def codec(text: str | Column, model: bytes) -> Column:
     return encode_and_decode(text)
 
 
-def _encoder(processor: sentencepiece.SentencePieceProcessor, name: int) -> Callable[[list[str]], list[np.ndarray]]:
+def _encoder(processor: sentencepiece.SentencePieceProcessor) -> Callable[[list[str]], list[np.ndarray]]:
     if not words_are_separate(processor):
         return lambda texts: [np.array(processor.encode(text), np.int32) for text in texts]
     # The model puts a marker before each word, so the word's own first one is left out.
-    table = worker_table(f"sentencepiece {name}", lambda: ChunkTable(lambda words: processor.encode([word[1:] for word in words], num_threads=1)))
+    table = ChunkTable(lambda words: processor.encode([word[1:] for word in words], num_threads=1))
     return lambda texts: table.encode([MARKED_WORD.findall(MARKER + text.replace(" ", MARKER)) if text else [] for text in texts])

@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 import struct
 import uuid
-import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketlab.llm.chunk_table import TEXTS_AT_ONCE, ChunkTable, worker_table
+from basketlab.llm.chunk_table import TEXTS_AT_ONCE, ChunkTable
 from basketlab.workspace import cut_lineage
 
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC, HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
@@ -91,10 +90,7 @@ def byte_level_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.nda
     are found inside a word as they are in a text.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    table = worker_table(
-        f"byte-level {zlib.crc32(tokenizer_json.encode())}",
-        lambda: ChunkTable(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]),
-    )
+    table = ChunkTable(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
     return lambda texts: table.encode([WORD_START.split(text) for text in texts])
 
 
