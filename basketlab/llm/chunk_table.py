@@ -8,7 +8,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Chunks that a table holds before it starts anew, which bounds its memory.
-MAX_CHUNKS = 1 << 19
+MAX_CHUNKS = 1 << 17
 #: Texts to pass to ``encode`` at a time, so that new chunks are encoded in large batches.
 TEXTS_AT_ONCE = 256
 

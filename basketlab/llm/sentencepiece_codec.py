@@ -51,17 +51,12 @@ def codec(text: str | Column, model: bytes) -> Column:
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = load(model)
         encode, end = _encoder(processor), processor.eos_id()
-        for batch in batches:
-            ids, decoded = [], []
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                found = [np.append(x, np.int32(end)) for x in encode([text or "" for text in batch[at : at + TEXTS_AT_ONCE].to_pylist()])]
-                ids += found
-                decoded += [processor.decode(x.tolist()) for x in found]
+        slices = (batch[at : at + TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE))
+        for texts in slices:
+            ids = [np.append(found, np.int32(end)) for found in encode([text or "" for text in texts.to_pylist()])]
+            decoded = pa.array([processor.decode(found.tolist()) for found in ids], pa.string())
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-            yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(decoded, pa.string())], ["ids", "decoded"]
-            )
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))), decoded], ["ids", "decoded"])
 
     return encode_and_decode(text)
 
