@@ -122,4 +122,5 @@ def identify(text: str | Column, profiles: dict[str, np.ndarray], size: int = PR
         names, scores = zip(*found) if found else ((), ())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return nearest(text)
+    # Spark would otherwise predict again for a filter on the result.
+    return nearest.asNondeterministic()(text)
