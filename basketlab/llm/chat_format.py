@@ -17,12 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+#: Rows whose tokens are held as Python lists at a time.
+ROWS_AT_ONCE = 200
 MARKS = ("### ", ": ", "</turn>\n")
 CONTROL_STRINGS = re.compile(r"(#)(?=## )|(<)(?=/?turn>)|(<)(?=\|[a-z_]+\|>)")
 CONTROL_IN_ROLE = re.compile(r"(:)(?= )")
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
+def _slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple[pa.Array, ...]]:
+    for columns in batches:
+        for at in range(0, len(columns[0]), ROWS_AT_ONCE):
+            yield tuple(column[at : at + ROWS_AT_ONCE] for column in columns)
+
+
 def escape(text: str, is_role: bool = False) -> str:
     """Double each backslash, and put one after the first character of a control string."""
     text = CONTROL_STRINGS.sub(lambda found: found[0] + "\\", text.replace("\\", "\\\\"))
@@ -55,7 +63,7 @@ def format_conversations(
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         turn, role_end, turn_end = _reserved(tokenizer)
-        for roles, texts in batches:
+        for roles, texts in _slices(batches):
             segments = [escape(role, is_role=True) for role in roles.to_pylist()] + [escape(text) for text in texts.to_pylist()]
             ids = [found.ids for found in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
             framed = [[turn, *role, role_end, *text, turn_end] for role, text in zip(ids, ids[len(roles) :])]
@@ -97,7 +105,7 @@ def read_conversations(tokens: str | Column, loss_mask: str | Column, tokenizer_
     @F.arrow_udf("turns array<struct<role:string,text:string>>, loss_text string, written string")
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        for columns in batches:
+        for columns in _slices(batches):
             found = [_read(tokenizer, *(np.array(x, np.int64) for x in pair)) for pair in zip(*(column.to_pylist() for column in columns))]
             yield pa.array(found, READ_TYPE)
 
