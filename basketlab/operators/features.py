@@ -63,15 +63,14 @@ def orders_with_summary(orders: DataFrame, lines: DataFrame, name: str = PRIOR)
     return attach_order_summary(prior_orders(orders, name), order_summary(lines))
 
 
-def user_features_raw(orders: DataFrame, lines: DataFrame, name: str = PRIOR) -> DataFrame:
-    """The four features per customer, before incomplete customers are dropped.
+def customer_features(summarized: DataFrame) -> DataFrame:
+    """The four features per customer from one row per order with its summary.
 
     ``reorder_rate`` is a ratio of sums, not a mean of per-order ratios; it is
     null when the customer's item total is 0. The day gap mean skips nulls and
     becomes NaN when any gap is NaN.
     """
-    joined = orders_with_summary(orders, lines, name)
-    return joined.groupBy("user_id").agg(
+    return summarized.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.avg("item_count").alias("avg_basket_size"),
         ratio(F.sum("reordered_sum"), F.sum("item_count")).alias("reorder_rate"),
@@ -79,6 +78,11 @@ def user_features_raw(orders: DataFrame, lines: DataFrame, name: str = PRIOR) ->
     )
 
 
+def user_features_raw(orders: DataFrame, lines: DataFrame, name: str = PRIOR) -> DataFrame:
+    """The four features per customer, before incomplete customers are dropped."""
+    return customer_features(orders_with_summary(orders, lines, name))
+
+
 def drop_incomplete(features: DataFrame) -> DataFrame:
     """Drops rows holding any null or NaN, the key included."""
     return features.na.drop(how="any")

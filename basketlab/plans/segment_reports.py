@@ -194,7 +194,10 @@ def _segment_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def segment_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Itemsets in at least 5% of each segment's baskets, mined per segment."""
     order_cluster, lines = _segment_orders(spark, data_dir)
-    seg_baskets = cut_lineage(build_baskets(lines).join(order_cluster, "order_id"))
+    joined = build_baskets(lines).join(order_cluster, "order_id")
+    out = run_path(spark, "segment_baskets")
+    joined.write.partitionBy("cluster").parquet(out)
+    seg_baskets = spark.read.schema(joined.schema).parquet(out)
     clusters = sorted(r["cluster"] for r in seg_baskets.select("cluster").distinct().collect())
     parts = []
     for c in clusters:

@@ -21,7 +21,7 @@ from basketlab.workspace import work_path
 
 # Bumped whenever a job's state or table layout changes, so that a checkpoint
 # written by an older layout is never resumed by newer code.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 
 
 def stream_folder(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -79,7 +79,6 @@ def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs.order_stream(spark, table_path(data_dir, ORDERS_TABLE)),
         _lines(spark, data_dir),
         f"{base}/orders",
-        f"{base}/lines",
         table,
         f"{base}/checkpoint",
     ).awaitTermination()

@@ -12,8 +12,8 @@ it again resumes where it left off with nothing lost or doubled:
   ``KeyedTable`` after every micro-batch, so late lines update their order.
 - ``maintain_user_features``: keeps customer features current while orders and
   lines arrive in any relative order; each micro-batch recomputes exactly the
-  customers it touches with the batch feature code, upserts the complete ones
-  and removes those whose features became undefined.
+  customers it touches from one row per order, upserts the complete ones and
+  removes those whose features became undefined.
 
 The streaming de-duplication state grows with the number of distinct rows, as
 no event time bounds how late a copy may arrive; a RocksDB state store
@@ -22,12 +22,12 @@ no event time bounds how late a copy may arrive; a RocksDB state store
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from basketlab.operators.features import user_features_raw
+from basketlab.operators.features import customer_features, drop_incomplete, filter_eval_set
 from basketlab.sources.ingest import broken_rules, line_rules
 from basketlab.sources.schemas import ORDER_LINES_SCHEMA, ORDERS_SCHEMA
 from basketlab.streaming.keyed_table import KeyedTable
@@ -142,24 +142,10 @@ def maintain_product_support(
     return _upsert_query(updates, table, checkpoint, available_now)
 
 
-_ORDER_COLS = [f.name for f in ORDERS_SCHEMA.fields]
-_LINE_COLS = [f.name for f in ORDER_LINES_SCHEMA.fields]
-
-
-def _bucket(col: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _touched_buckets(keys: DataFrame, col: str, buckets: int) -> list[int]:
-    """Distinct bucket numbers of ``keys`` (at most ``buckets`` values)."""
-    return [r[0] for r in keys.select(_bucket(col, buckets)).distinct().collect()]
-
-
 def maintain_user_features(
     orders: DataFrame,
     lines: DataFrame,
     orders_path: str,
-    lines_path: str,
     features: KeyedTable,
     checkpoint: str,
     available_now: bool = True,
@@ -167,68 +153,41 @@ def maintain_user_features(
 ) -> StreamingQuery:
     """Customer features kept equal to the batch features of everything seen so far.
 
-    Both streams are de-duplicated and tagged. Every micro-batch appends its new
-    rows to three base tables, each in a folder of its own that a replay
-    overwrites: orders bucketed by customer, the same orders bucketed by order
-    id, and lines bucketed by order id. It then finds the customers touched by
-    the new orders and lines, reads only the buckets holding their orders and
-    lines, recomputes their features with the batch code, upserts the complete
-    ones and deletes the rest.
+    A stateful aggregation joins each order with the counts of its lines, whichever
+    arrive first. Orders that changed are upserted into a table of one row per order
+    at ``orders_path``, in buckets by customer. Their customers' features are then
+    recomputed from the rows in those buckets; no line is ever read again.
     """
-    spark = orders.sparkSession
-    tagged_orders = orders.dropDuplicates().withColumn("_kind", F.lit("order"))
-    tagged_lines = lines.dropDuplicates().withColumn("_kind", F.lit("line"))
-    events = tagged_orders.unionByName(tagged_lines, allowMissingColumns=True)
-    by_user = f"{orders_path}/by_user"
-    by_order = f"{orders_path}/by_order"
-
-    def read_buckets(path: str, schema: StructType, column: str, wanted: list[int]) -> DataFrame:
-        cols = [f.name for f in schema.fields]
-        layout = StructType(
-            [*schema.fields, StructField("epoch", LongType()), StructField(column, IntegerType())]
+    distinct_lines = lines.dropDuplicates().withColumn("is_line", F.lit(True))
+    summaries = (
+        orders.unionByName(distinct_lines, allowMissingColumns=True)
+        .where("order_id is not null")
+        .groupBy("order_id")
+        .agg(
+            *[F.first(c, ignorenulls=True).alias(c) for c in ("user_id", "eval_set", "days_since_prior_order")],
+            F.count("is_line").alias("line_count"),
+            F.count("product_id").alias("item_count"),
+            F.sum("reordered").cast("bigint").alias("reordered_sum"),
         )
-        table = spark.read.schema(layout).parquet(path)
-        return table.where(F.col(column).isin(wanted)).select(*cols)
+    )
+    usable = filter_eval_set(summaries).where("user_id is not null and line_count > 0")
+    bucketed = usable.withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
+    order_rows = KeyedTable(orders_path, ["order_id"], partition_by=["user_bucket"])
 
     def update(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        e = int(epoch_id)
-        new_orders = batch.where(F.col("_kind") == "order").select(*_ORDER_COLS)
-        new_lines = batch.where(F.col("_kind") == "line").select(*_LINE_COLS)
-        for frame, path, col, bucket_col in (
-            (new_orders, by_user, "user_id", "user_bucket"),
-            (new_orders, by_order, "order_id", "order_bucket"),
-            (new_lines, lines_path, "order_id", "order_bucket"),
-        ):
-            frame.withColumn(bucket_col, _bucket(col, buckets)).write.mode("overwrite").partitionBy(
-                bucket_col
-            ).parquet(f"{path}/epoch={e}")
-        touched_orders = new_lines.select("order_id").distinct()
-        owners = read_buckets(
-            by_order, ORDERS_SCHEMA, "order_bucket", _touched_buckets(touched_orders, "order_id", buckets)
-        ).join(touched_orders, "order_id", "left_semi")
-        touched_users = (
-            owners.select("user_id")
-            .unionByName(new_orders.select("user_id"))
-            .where(F.col("user_id").isNotNull())
-            .distinct()
-            .persist()
-        )
-        user_orders = read_buckets(
-            by_user, ORDERS_SCHEMA, "user_bucket", _touched_buckets(touched_users, "user_id", buckets)
-        ).join(touched_users, "user_id", "left_semi").persist()
-        user_lines = read_buckets(
-            lines_path, ORDER_LINES_SCHEMA, "order_bucket",
-            _touched_buckets(user_orders.select("order_id"), "order_id", buckets),
-        ).join(user_orders.select("order_id"), "order_id", "left_semi")
-        complete = user_features_raw(user_orders, user_lines).na.drop(how="any")
-        removed = touched_users.join(complete.select("user_id"), "user_id", "left_anti")
-        features.write_batch(complete, epoch_id, deletes=removed)
-        for frame in (user_orders, touched_users, batch):
-            frame.unpersist()
+        batch = batch.repartition("user_bucket").persist()  # one file for each bucket
+        order_rows.write_batch(batch, epoch_id)
+        touched = [row[0] for row in batch.select("user_bucket").distinct().collect()]
+        known = order_rows.read(batch.sparkSession, F.col("user_bucket").isin(touched)) if touched else batch
+        users = batch.select("user_id").distinct()
+        current = customer_features(known.join(users, "user_id", "left_semi")).persist()
+        complete = drop_incomplete(current)
+        features.write_batch(complete, epoch_id, deletes=current.join(complete, "user_id", "left_anti"))
+        current.unpersist()
+        batch.unpersist()
 
     return _start(
-        events.writeStream.outputMode("append")
+        bucketed.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(update),
         available_now,

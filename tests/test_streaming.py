@@ -105,8 +105,7 @@ def test_stream_user_features_orders_after_lines(spark, tables, tmp_path):
         jobs.maintain_user_features(
             jobs.order_stream(spark, str(orders_src)),
             jobs.line_stream(spark, str(lines_src)),
-            str(tmp_path / "base_orders"),
-            str(tmp_path / "base_lines"),
+            str(tmp_path / "order_rows"),
             table,
             str(tmp_path / "cp"),
         ).awaitTermination()
@@ -120,3 +119,16 @@ def test_stream_user_features_orders_after_lines(spark, tables, tmp_path):
         "user_id", "total_orders", "avg_basket_size", "reorder_rate", "avg_days_since_prior_order"
     ).collect()
     assert diff(got, features.user_features(orders, lines).collect()) == []
+
+
+def test_compacted_table_reads_the_same(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "t"), ["k"], compact_every=2)
+    seen = []
+    for epoch, (rows, gone) in enumerate([([(1, "a"), (2, "b")], []), ([(1, "c")], [2]), ([(3, "d")], [1]), ([(2, "e")], [])]):
+        upserts = spark.createDataFrame(rows, "k int, v string")
+        table.write_batch(upserts, epoch, spark.createDataFrame([(k,) for k in gone], "k int"))
+        table.write_batch(upserts, epoch, spark.createDataFrame([(k,) for k in gone], "k int"))  # a replay
+        seen.append(sorted(map(tuple, table.read(spark).collect())))
+    assert seen == [[(1, "a"), (2, "b")], [(1, "c")], [(3, "d")], [(2, "e"), (3, "d")]]
+    snapshot = spark.read.parquet(str(tmp_path / "t" / "snapshots" / "3"))
+    assert sorted(map(tuple, snapshot.select("k", "v").collect())) == seen[-1]
