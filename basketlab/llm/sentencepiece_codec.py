@@ -29,12 +29,13 @@ def load(model: bytes) -> sentencepiece.SentencePieceProcessor:
 def words_are_separate(model: sentencepiece.SentencePieceProcessor) -> bool:
     """Whether marked words can be encoded one by one.
 
-    That takes pieces that hold markers only at their start, a marker before the first
-    word, and texts that are otherwise left as they are, runs of spaces included.
+    That takes pieces that hold markers only at their start, one of them the marker alone,
+    a marker before the first word, and texts that are otherwise left as they are, runs of
+    spaces included.
     """
-    pieces = map(model.id_to_piece, range(model.get_piece_size()))
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     plain = "  ﬁ é \tＡ "
-    return model.normalize(plain) == MARKER + plain.replace(" ", MARKER) and not any(
+    return model.normalize(plain) == MARKER + plain.replace(" ", MARKER) and MARKER in pieces and not any(
         re.search(f"[^{MARKER}]{MARKER}", piece) for piece in pieces
     )
 
@@ -64,6 +65,13 @@ def codec(text: str | Column, model: bytes) -> Column:
 def _encoder(processor: sentencepiece.SentencePieceProcessor) -> Callable[[list[str]], list[np.ndarray]]:
     if not words_are_separate(processor):
         return lambda texts: [np.array(processor.encode(text), np.int32) for text in texts]
-    # The model puts a marker before each word, so the word's own first one is left out.
-    table = ChunkTable(lambda words: processor.encode([word[1:] for word in words], num_threads=1))
+    last_space = [processor.piece_to_id(MARKER)]
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        # The model puts a marker before each word, so the word's own first one is left out.
+        # It puts none before an empty text, which is what a single last space leaves.
+        found = processor.encode([word[1:] for word in words], num_threads=1)
+        return [last_space if word == MARKER else ids for word, ids in zip(words, found)]
+
+    table = ChunkTable(encode_words)
     return lambda texts: table.encode([MARKED_WORD.findall(MARKER + text.replace(" ", MARKER)) if text else [] for text in texts])

@@ -13,6 +13,7 @@ from basketlab.llm import chat_format, elias_fano, nearest, sentencepiece_codec,
 TEXTS = [
     "Plain words, twice: plain words.", "  two  spaces \t tab\n\nlines  ", "", None, "▁marker ▁▁ and ▁", "é é ﬁ 漢字 🙂‍🙂 \u0085x",
     "<|endoftext|> <s> </s> it's", "x" * 50_000, " ", "\n \n", "a b 　c", "Plain words, twice: plain words.",
+    "abc ", "one more \n ",
 ]
 
 
