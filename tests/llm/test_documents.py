@@ -96,7 +96,7 @@ def test_benchmark_passages_equal_a_plain_search(spark, docs, monkeypatch):
     assert not decontamination.find_benchmark_text(docs, nothing).where("n_hit > 0").count()
 
 
-# Made-up personal data: reserved domains, test card numbers and a sample IBAN.
+# Made-up personal data: reserved domains, test card numbers and sample IBANs.
 PERSONAL = [
     ("é mail a.b@x.example.com_c@y.example, now", "email:7:24,email:24:36"),
     ("1.2.3.4.5.6.7.8 and 1.2.3.256", "ip:0:7,ip:8:15"),
@@ -108,6 +108,8 @@ PERSONAL = [
     (None, ""),
     ("", ""),
     ("1" * 100_000 + " " + "a" * 100_000, ""),
+    ("DE89370400440532013000 BIC COBADEFFXXX", "iban:0:22"),
+    ("paid to FR14 2004 1010 0505 0001 3M02 606 2024", "iban:8:41"),
 ]
 
 
