@@ -18,8 +18,13 @@ from basketlab.workspace import work_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in no determinable language; label documents that have no label."""
+    """Drop texts without a letter; label documents that have no label.
+
+    If no document has a label, there is nothing to compare with, and labels stay null.
+    """
     profiles = language_id.learn_profiles(docs, "lang", "text")
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("found_lang", language_id.identify("text", profiles)["lang"])
     return found.where(F.col("found_lang") != language_id.UNDETERMINED).withColumn(
         "lang", F.coalesce("lang", "found_lang")

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketlab.llm import decontamination, language_id, ngram_model, pii, simhash, toxicity
 from basketlab.llm.graph import connected_components
 
@@ -138,6 +139,12 @@ def test_languages_are_told_apart(spark):
     assert texts.select(language_id.identify("text", {})["lang"]).distinct().collect() == [("und",)]
 
 
+def test_unlabelled_documents_are_kept(spark):
+    rows = [(1, "Plain words", None), (2, "漢字", None), (3, None, None), (4, "12 + 3!", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [(1, "Plain words", None), (2, "漢字", None)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insult stems with changing endings among harmless words.
     draw = random.Random(2)
