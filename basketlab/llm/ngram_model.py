@@ -1,17 +1,19 @@
-"""N-gram language model in a compact trie, learnt from and applied to whole corpora.
+"""N-gram language model in a sharded compact trie, learnt from and applied to whole corpora.
 
-Single words are counted exactly. Longer n-grams are kept if they make up at least one in
-``MAX_ENTRIES`` of all training tokens and occur twice, so no level can have more entries
-than that, however large the corpus. An n-gram can only be that frequent if its parts are,
-so each pass counts just those that extend frequent ones.
+Single words are counted exactly, and every longer n-gram that occurs twice is kept,
+however large the corpus is. N-grams are dealt to shards by a hash of their context (all
+words but the last), so that a context and all its successors are together; the number of
+shards grows with the corpus. Spark tasks write one Elias-Fano coded trie level per shard.
 
 Probabilities are interpolated with absolute discounting down to single words. The trie
-stores them relative to the single word's, as log10 gains, so a text's score is its
-single-word score plus its gains, and rare words need no place in the trie.
+stores them relative to the n-gram without its first word, as log10 gains, so a text's
+score is the sum of what the shards answer for its n-grams, in any order.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterator
 from itertools import repeat
 from typing import NamedTuple
@@ -20,28 +22,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from basketlab.llm.elias_fano import TrieLevel, encode_level, open_table, write_table
-from basketlab.workspace import cut_lineage
 
-MAX_ENTRIES = 1 << 21
 MIN_COUNT = 2
 DISCOUNT = 0.9
 HASH_SEED = 42
+#: Training tokens for each shard of the trie.
+SHARD_TOKENS = 1 << 21
 #: Texts handled at a time, and distinct n-grams that a task gathers before adding them up.
 TEXTS_AT_ONCE, PENDING = 2_000, 1 << 21
 
 
 class NgramModel(NamedTuple):
-    """Where the trie is, and the exact count of every training token by its hash."""
+    """Where the trie is, and what was counted: tokens, distinct ones and texts."""
 
     folder: str
     order: int
+    shards: int
     tokens: int
     distinct: int
-    counts: DataFrame
+    texts: int
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +54,8 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Tokens are words in lower case (A-Z only), then one end token; null texts are empty.
     """
+    # Arrow's lower-casing and trimming misread slices that begin inside an array, so rows are copied.
+    texts = texts.take(pa.array(np.arange(len(texts))))
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())))
     # The empty word after a last space serves as the end token.
     empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
@@ -61,38 +68,27 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[coded.indices.to_numpy()], (starts - starts[0]).astype(np.int64)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), TEXTS_AT_ONCE):
-            yield batch.column(0)[start : start + TEXTS_AT_ONCE]
+            yield batch.slice(start, TEXTS_AT_ONCE)
 
 
-class Trie:
-    """The levels written so far, read from their files."""
+def joined_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hash of an n-gram from those of its parts without the last and without the first word."""
+    mixed = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
 
-    def __init__(self, folder: str, order: int) -> None:
-        words = open_table(folder, "words")
-        self.hashes, self.counts = words["hash"].to_numpy(), words["n"].to_numpy()
-        self.levels = [TrieLevel(open_table(folder, f"level{i}")) for i in range(2, order + 1)]
 
-    def words(self, hashes: np.ndarray) -> np.ndarray:
-        """Position of each frequent word; -1 for others."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, -1) if len(self.hashes) else np.full(len(hashes), -1)
-
-    def positions(self, words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        """For each length, the position of the n-gram that ends at each token, or -1."""
-        found = [words]
-        for level in self.levels:
-            found.append(level.find(before(found[-1], starts), words))
-        return found
-
-
-def before(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each token's predecessor's value within its text; -1 for first tokens."""
-    shifted = np.append(-1, values[:-1])[: len(values)]
-    shifted[starts[:-1]] = -1
-    return shifted
+def ngrams_of(hashes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, context and suffix of each n-gram; the last two are hashes of one word less."""
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    keys = hashes
+    for _ in range(length - 2):
+        keys = joined_key(keys[:-1], keys[1:])
+    inside = text[length - 1 :] == text[: max(len(text) - length + 1, 0)]
+    return text[length - 1 :][inside], keys[:-1][inside], keys[1:][inside]
 
 
 def learn_ngrams(texts: DataFrame, folder: str, order: int = 3) -> NgramModel:
@@ -101,65 +97,135 @@ def learn_ngrams(texts: DataFrame, folder: str, order: int = 3) -> NgramModel:
     ``folder`` is a new path in storage that all executors share. Null texts count as empty
     texts, which hold an end token; without any rows, there are no tokens.
     """
-    counts = cut_lineage(_added_up(texts, lambda text: tokens_of(text)[0]))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(MIN_COUNT, -(-tokens // MAX_ENTRIES))
-    frequent = counts.where(F.col("n") >= least).toArrow().sort_by("key")
-    write_table(pa.table({"hash": frequent["key"], "n": frequent["n"]}), folder, "words")
-    words = len(frequent)
-    single = np.log10((frequent["n"].to_numpy() + 0.5) / (tokens + 0.5 * (distinct + 1)))
-    # Of the level above: counts, log10 probabilities, words and the entries without their first word.
-    context_n, log_p, suffix = frequent["n"].to_numpy(), single, np.full(words, -1)
+    spark = texts.sparkSession
+
+    def words(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        hashes = tokens_of(text)[0]
+        return hashes, hashes
+
+    _added_up(texts, words).select(F.col("context").alias("key"), "n").write.parquet(f"{folder}/counts1")
+    shorter = spark.read.parquet(f"{folder}/counts1")
+    end = int(tokens_of(pa.array([""]))[0][0])
+    tokens, distinct, ends = shorter.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("key") == end, F.col("n"))), F.lit(0))
+    ).first()
+    model = NgramModel(folder, order, -(-tokens // SHARD_TOKENS) or 1, tokens, distinct, ends)
+
+    def write_words(group: tuple, table: pa.Table) -> pa.Table:
+        write_table(table.select(["key", "n"]).sort_by("key").combine_chunks(), folder, f"level1-{group[0].as_py()}")
+        return table.select(["n"]).slice(0, 1)
+
+    shard = F.pmod("key", F.lit(model.shards)).alias("shard")
+    shorter.select("key", "n", shard).groupBy("shard").applyInArrow(write_words, "n long").agg(F.count("*")).first()
+    shorter = shorter.withColumn("log_p", F.log10((F.col("n") + 0.5) / _total(model)))
     for length in range(2, order + 1):
 
-        def extended(text: pa.Array, length: int = length) -> np.ndarray:
-            trie = Trie(folder, length - 1)
-            hashes, starts = tokens_of(text)
-            ids = trie.words(hashes)
-            shorter = trie.positions(ids, starts)[-1]
-            context = before(shorter, starts)
-            return (context * words + ids)[(context >= 0) & (shorter >= 0)]
-
-        found = _added_up(texts, extended).where(F.col("n") >= least).toArrow().sort_by("key")
-        keys, n = found["key"].to_numpy(), found["n"].to_numpy()
-        context, word = np.divmod(keys, max(words, 1))
-        seen = (n - DISCOUNT) / context_n[context]
-        rest = np.maximum(1 - np.bincount(context, seen, len(context_n)), 1e-6)
-        shorter = word if length == 2 else Trie(folder, length - 1).levels[-1].find(suffix[context], word)
-        new_log_p = np.log10(seen + rest[context] * 10.0 ** log_p[shorter])
-        if length > 2:
-            _write_level(folder, length - 1, level, np.log10(rest))
-        else:
-            write_table(pa.table({"backoff": np.log10(rest)}), folder, "word_backoffs")
-        level = (keys, words, len(context_n), new_log_p - single[word])
-        _write_level(folder, length, level, np.zeros(len(keys)))
-        context_n, log_p, suffix = n, new_log_p, shorter
-    return NgramModel(folder, order, tokens, distinct, counts)
-
-
-def _write_level(folder: str, length: int, level: tuple, backoffs: np.ndarray) -> None:
-    write_table(encode_level(*level, backoffs), folder, f"level{length}")
-
-
-def _added_up(texts: DataFrame, keys_of) -> DataFrame:
-    """``(key, n)``: how often all texts have each key, added up in each task first."""
+        def grams(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            return ngrams_of(*tokens_of(text), length)[1:]
+
+        def write_shard(group: tuple, table: pa.Table) -> pa.Table:
+            return _write_shard(folder, f"level{length}-{group[0].as_py()}", table)
+
+        # Parts of an n-gram occur at least as often as it does, so both are in the level above.
+        found = _added_up(texts, grams).where(F.col("n") >= MIN_COUNT)
+        found = found.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("context_n")), "context")
+        found = found.join(shorter.select(F.col("key").alias("suffix"), F.col("log_p").alias("suffix_log_p")), "suffix")
+        dealt = found.withColumn("shard", F.pmod("context", F.lit(model.shards))).groupBy("shard")
+        dealt.applyInArrow(write_shard, "key long, n long, log_p double").write.parquet(f"{folder}/counts{length}")
+        shorter = spark.read.parquet(f"{folder}/counts{length}")
+    return model
+
+
+def _total(model: NgramModel) -> float:
+    return model.tokens + 0.5 * (model.distinct + 1)
+
+
+def _write_shard(folder: str, name: str, table: pa.Table) -> pa.Table:
+    """Write the n-grams of one shard; returns their keys, counts and log10 probabilities."""
+    context, suffix, n, context_n, below = (table[x].to_numpy() for x in ("context", "suffix", "n", "context_n", "suffix_log_p"))
+    contexts, context_at = np.unique(context, return_inverse=True)
+    suffixes, suffix_at = np.unique(suffix, return_inverse=True)
+    seen = (n - DISCOUNT) / context_n
+    rest = np.maximum(1 - np.bincount(context_at, seen, len(contexts)), 1e-6)
+    log_p = np.log10(seen + rest[context_at] * 10.0**below)
+    keys = context_at * len(suffixes) + suffix_at
+    order = np.argsort(keys)
+    level = encode_level(keys[order], len(suffixes), len(contexts), (log_p - below)[order], np.log10(rest))
+    for part, values in (("contexts", contexts), ("suffixes", suffixes)):
+        level = level.append_column(part, pa.array([values.tobytes()], pa.large_binary()))
+    write_table(level, folder, name)
+    return pa.table({"key": joined_key(context, suffix), "n": n, "log_p": log_p})
+
+
+def _added_up(texts: DataFrame, parts_of) -> DataFrame:
+    """``(context, suffix, n)``: how often all texts have each pair, added up in each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, waiting = [], 0
         for part in _slices(batches):
-            pending.append(np.unique(keys_of(part), return_counts=True))
+            context, suffix = parts_of(part.column(0))
+            pending.append(_merged([(context, suffix, np.ones(len(context), np.int64))]))
             waiting += len(pending[-1][0])
             if waiting > PENDING:
-                pending, waiting = [_merged(pending)], 0
+                yield _counted(pending)
+                pending, waiting = [], 0
         if pending:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _merged(pending)], ["key", "n"])
+            yield _counted(pending)
+
+    found = texts.select(texts.columns[0]).mapInArrow(count, "context long, suffix long, n long")
+    return found.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+
+
+def _counted(parts: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in _merged(parts)], ["context", "suffix", "n"])
 
-    return texts.select(texts.columns[0]).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
+def _merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    context, suffix, n = (np.concatenate(x) for x in zip(*parts))
+    keys = joined_key(context, suffix)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    first = order[starts]
+    return context[first], suffix[first], np.add.reduceat(n[order], starts) if len(starts) else n
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.int64)
+
+class Shard:
+    """One shard of a level, and the counts of the words that are contexts in it."""
+
+    def __init__(self, folder: str, length: int, shard: int) -> None:
+        self._words = _open_if_written(folder, f"level1-{shard}") if length == 2 else None
+        table = _open_if_written(folder, f"level{length}-{shard}")
+        self._level = table and TrieLevel(table)
+        if table:
+            self._contexts, self._suffixes = (np.frombuffer(table[x][0].as_buffer(), np.int64) for x in ("contexts", "suffixes"))
+
+    def counts(self, words: np.ndarray) -> np.ndarray:
+        if not self._words:
+            return np.zeros(len(words), np.int64)
+        at = _places(self._words["key"].to_numpy(), words)
+        return np.where(at >= 0, self._words["n"].to_numpy()[at], 0)
+
+    def gains(self, contexts: np.ndarray, context_at: np.ndarray, suffixes: np.ndarray, suffix_at: np.ndarray) -> np.ndarray:
+        """Gain of each n-gram, given by places in its distinct parts; else its context's back-off, if known."""
+        gains = np.zeros(len(context_at))
+        if self._level:
+            context = _places(self._contexts, contexts)[context_at]
+            at = self._level.find(context, _places(self._suffixes, suffixes)[suffix_at])
+            gains[context >= 0] = self._level.backoff(context[context >= 0])
+            gains[at >= 0] = self._level.gain(at[at >= 0])
+        return gains
+
+
+def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each value in a sorted array that isn't empty; -1 for others."""
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.where(known[at] == wanted, at, -1)
+
+
+def _open_if_written(folder: str, name: str) -> pa.Table | None:
+    store, base = fs.FileSystem.from_uri(folder)
+    return open_table(folder, name) if store.get_file_info(f"{base}/{name}").type == fs.FileType.File else None
 
 
 def score_texts(docs: DataFrame, model: NgramModel, text_col: str = "text") -> DataFrame:
@@ -168,55 +234,87 @@ def score_texts(docs: DataFrame, model: NgramModel, text_col: str = "text") -> D
     ``base_score`` is the log10 probability of a text's tokens by their own counts,
     ``score`` that of the model; ``n_known`` is the number of tokens that occur in the
     training texts. Columns of ``docs`` with these names are replaced.
+
+    Slices of texts send their n-grams to the shards, whose answers are added up by slice.
     """
-    total = model.tokens + 0.5 * (model.distinct + 1)
-    folder, order = model.folder, model.order
+    result = {"n_tokens": LongType(), "n_known": LongType(), "base_score": DoubleType(), "score": DoubleType()}
+    others = [name for name in docs.columns if name not in (text_col, *result)]
+    schema = StructType([docs.schema[name] for name in others])
+    for name, kind in result.items():
+        schema = schema.add(name, kind)
+    total = _total(model)
 
-    @F.arrow_udf("n_tokens long, frequent long, base double, gain double, rare array<long>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie = Trie(folder, order)
-        first_backoff = open_table(folder, "word_backoffs")["backoff"].to_numpy()
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            name = uuid.uuid4().hex
+            hashes, starts = tokens_of(part.column(0))
+            # The texts' other columns take part in no look-up and go to any shard.
+            # Taking the rows leaves the rest of their batch behind.
+            own = part.select(list(range(1, part.num_columns))).take(pa.array(np.arange(len(part))))
+            kept = pickle.dumps((pa.Table.from_batches([own]), np.diff(starts)))
+            rows = [(name, 0, int(name[:8], 16) % model.shards, kept)]
+            for length in range(2, model.order + 1):
+                text, context, suffix = ngrams_of(hashes, starts, length)
+                shard = context % model.shards
+                order = np.argsort(shard, kind="stable")
+                ends = np.flatnonzero(np.diff(shard[order], append=-1)) + 1
+                for at in np.split(order, ends[:-1]) if len(order) else ():
+                    asked = pickle.dumps((_smallest(text[at]), *_coded(context[at]), *_coded(suffix[at])))
+                    rows.append((name, length, int(shard[at[0]]), asked))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["slice", "length", "shard", "content"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened, shard = None, None
         for batch in batches:
-            parts = [_scores(batch[at : at + TEXTS_AT_ONCE], trie, first_backoff, total) for at in range(0, len(batch), TEXTS_AT_ONCE)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], SCORES)
-
-    result = ["n_tokens", "n_known", "base_score", "score"]
-    others = [name for name in docs.columns if name not in (text_col, *result)]
-    scored = cut_lineage(docs.select(*others, score(text_col).alias("scored_text"), F.monotonically_increasing_id().alias("scored_row")))
-    # Words outside the trie are looked up among all counts.
-    rare = scored.select("scored_row", F.explode("scored_text.rare").alias("key")).join(model.counts, "key", "left")
-    log_p = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / total)
-    rare = rare.groupBy("scored_row").agg(F.sum(log_p).alias("rare_base"), F.count("n").alias("rare_known"))
-    base = F.col("scored_text.base") + F.coalesce("rare_base", F.lit(0.0))
-    return scored.join(rare, "scored_row", "left").select(
-        *others, "scored_text.n_tokens", (F.col("scored_text.frequent") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        base.alias("base_score"), (base + F.col("scored_text.gain")).alias("score"),
-    )
-
-
-SCORES = pa.struct([("n_tokens", pa.int64()), ("frequent", pa.int64()), ("base", pa.float64()), ("gain", pa.float64()), ("rare", pa.list_(pa.int64()))])
-
-
-def _scores(texts: pa.Array, trie: Trie, first_backoff: np.ndarray, total: float) -> pa.Array:
-    hashes, starts = tokens_of(texts)
-    words = trie.words(hashes)
-    frequent = words >= 0
-    base = np.zeros(len(words))
-    base[frequent] = np.log10((trie.counts[words[frequent]] + 0.5) / total)
-    gain, positions = np.zeros(len(words)), trie.positions(words, starts)
-    for i, level in enumerate(trie.levels):
-        context = before(positions[i], starts)
-        known = context >= 0
-        gain[known] += trie.levels[i - 1].backoff(context[known]) if i else first_backoff[context[known]]
-        found = positions[i + 1] >= 0
-        gain[found] = level.gain(positions[i + 1][found])
-    of_text = np.repeat(np.arange(len(texts)), np.diff(starts))
-    rare_ends = np.append(0, np.cumsum(np.bincount(of_text[~frequent], minlength=len(texts)))).astype(np.int32)
-    return pa.StructArray.from_arrays(
-        [
-            pa.array(np.diff(starts)), pa.array(np.bincount(of_text[frequent], minlength=len(texts))),
-            pa.array(np.bincount(of_text, base, len(texts))), pa.array(np.bincount(of_text, gain, len(texts))),
-            pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[~frequent])),
-        ],
-        fields=list(SCORES),
-    )
+            for name, length, number, content in zip(*batch.columns):
+                answered = content.as_py()
+                if length.as_py():
+                    if opened != (length.as_py(), number.as_py()):
+                        opened = length.as_py(), number.as_py()
+                        shard = Shard(model.folder, *opened)
+                    answered = pickle.dumps(_answer(shard, opened[0], total, *pickle.loads(answered)))
+                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()]), pa.array([length.as_py()]), pa.array([answered])], ["slice", "length", "content"])
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        parts = [(length, pickle.loads(content)) for length, content in zip(answers["length"].to_pylist(), answers["content"].to_pylist())]
+        table, n_tokens = next(content for length, content in parts if not length)
+        # Each text has one end token, which is nothing's context.
+        known = np.full(len(n_tokens), float(model.texts > 0))
+        base = np.full(len(n_tokens), np.log10((model.texts + 0.5) / total))
+        gain = np.zeros(len(n_tokens))
+        for length, content in sorted((part for part in parts if part[0]), key=lambda part: part[0]):
+            texts, *sums = content
+            for whole, own in zip((known, base, gain), sums):
+                whole[texts] += own
+        for name, values in zip(result, (n_tokens.astype(np.int64), known.astype(np.int64), base, base + gain)):
+            table = table.append_column(name, pa.array(values))
+        return table
+
+    asked = docs.select(text_col, *others).mapInArrow(ask, "slice string, length long, shard long, content binary")
+    # More parts than shards, as each part's questions may reach Python in one batch.
+    dealt = asked.repartition(4 * model.order * model.shards, "length", "shard", F.crc32(F.col("slice").cast("binary")) % 4)
+    answers = dealt.sortWithinPartitions("length", "shard").mapInArrow(answer, "slice string, length long, content binary")
+    return answers.groupBy("slice").applyInArrow(add_up, schema)
+
+
+def _smallest(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values, and the place of each value among them."""
+    distinct, places = np.unique(values, return_inverse=True)
+    return distinct, _smallest(places)
+
+
+def _answer(
+    shard: Shard, length: int, total: float, text: np.ndarray, contexts: np.ndarray, context_at: np.ndarray, suffixes: np.ndarray, suffix_at: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Texts, and each one's sums: known words, their log10 probabilities and gains."""
+    texts, place = np.unique(text, return_inverse=True)
+    known, base = np.zeros(len(texts)), np.zeros(len(texts))
+    if length == 2:  # each word but the end token is the context of one pair
+        n = shard.counts(contexts)
+        known = np.bincount(place, (n > 0)[context_at], len(texts))
+        base = np.bincount(place, np.log10((n + 0.5) / total)[context_at], len(texts))
+    return texts, known, base, np.bincount(place, shard.gains(contexts, context_at, suffixes, suffix_at), len(texts))

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -184,3 +185,47 @@ def test_ngram_scores_equal_plain_counts(spark, docs, tmp_path):
         assert (r.n_tokens, r.n_known) == (len(own), sum(t in counts for t in own))
     empty = ngram_model.learn_ngrams(learnt.limit(0), f"{tmp_path}/empty")
     assert empty.tokens == 0 and ngram_model.score_texts(docs, empty).count() == len(texts)
+
+
+def test_pairs_seen_twice_count_in_any_corpus(spark, tmp_path):
+    filler = spark.range(64).select(F.repeat(F.lit("x "), 100_000).alias("text"))
+    rare = spark.createDataFrame([("red fox",), ("red fox",), ("old",), ("old",)], "text string")
+    model = ngram_model.learn_ngrams(filler.union(rare), f"{tmp_path}/model")
+    got = {r.text_id: r for r in ngram_model.score_texts(spark.createDataFrame([(1, "red fox"), (2, "fox red")], "text_id int, text string"), model).collect()}
+    assert got[1].base_score == pytest.approx(got[2].base_score)
+    assert got[1].score > got[1].base_score + 8 and got[1].score > got[2].score + 5
+
+
+def test_ngram_scores_equal_interpolated_probabilities(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_model, "SHARD_TOKENS", 40)  # so that there are several shards
+    texts = ["a b c a b d", "a b c", "b c a", "d a b c a", "e"] * 2
+    rows = spark.createDataFrame(list(enumerate([*texts, "a b z", "c a b c"])), "i int, text string")
+    model = ngram_model.learn_ngrams(rows.where("i < 10").select("text"), f"{tmp_path}/model")
+    assert model.shards > 1
+    counts = {}
+    for text in texts:
+        own = [*text.split(), ""]
+        for size in (1, 2, 3):
+            for i in range(len(own) - size + 1):
+                counts[tuple(own[i : i + size])] = counts.get(tuple(own[i : i + size]), 0) + 1
+    single = {gram: n for gram, n in counts.items() if len(gram) == 1}
+
+    def p(gram):
+        if len(gram) == 1:
+            return (single.get(gram, 0) + 0.5) / (sum(single.values()) + 0.5 * (len(single) + 1))
+        after = {g: n for g, n in counts.items() if len(g) == len(gram) and g[:-1] == gram[:-1] and n >= 2}
+        seen = {g: (n - 0.9) / counts[g[:-1]] for g, n in after.items()}
+        return seen.get(gram, 0) + max(1 - sum(seen.values()), 1e-6) * p(gram[1:])
+
+    for r in ngram_model.score_texts(rows.withColumnRenamed("text", "said").withColumn("kept", F.col("said")), model, "said").collect():
+        own = [*r.kept.split(), ""]
+        assert r.score == pytest.approx(sum(np.log10(p(tuple(own[max(0, i - 2) : i + 1]))) for i in range(len(own))), abs=0.01)
+
+
+def test_tokens_of_a_slice_equal_those_of_its_copy():
+    texts = pa.array([f"W{i} b " * (i % 5) for i in range(5000)])
+    for at in (0, 2000, 4000):
+        part = texts[at : at + 2000]
+        hashes, starts = ngram_model.tokens_of(part)
+        assert np.diff(starts).tolist() == [len(text.split()) + 1 for text in part.to_pylist()]
+        assert (hashes == ngram_model.tokens_of(pa.array(part.to_pylist()))[0]).all()
