@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import chat_format, decontamination, language_id, nearest, ngram_model, pii, sentencepiece_codec, simhash, token_files, toxicity
+from basketlab.llm import chat_format, decontamination, filter_audit, language_id, nearest, ngram_model, pii, sentencepiece_codec, simhash, token_files, toxicity
 from basketlab.workspace import work_path
 
 
@@ -140,3 +140,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_model.score_texts(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove of each language, in all orders in which they can be applied."""
+    return filter_audit.audit_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
