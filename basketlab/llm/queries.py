@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import chat_format, decontamination, filter_audit, language_id, nearest, ngram_model, pii, sentencepiece_codec, simhash, token_files, toxicity
+from basketlab.llm import chat_format, decontamination, filter_audit, language_id, nearest, ngram_model, pii, sentencepiece_codec, simhash, token_alignment, token_files, toxicity
 from basketlab.workspace import work_path
 
 
@@ -145,3 +145,13 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove of each language, in all orders in which they can be applied."""
     return filter_audit.audit_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer meet in each document."""
+    aligned = token_alignment.align_tokens(
+        read(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json").decode(),
+        tokenizer_file("piece_bpe_32k.model"), work_path(spark, "token_pairs", uuid.uuid4().hex),
+    )
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return aligned.select("doc_id", *token_alignment.COUNTS, digest.alias("groups_sha256"))
