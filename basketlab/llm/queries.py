@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import chat_format, decontamination, filter_audit, language_id, nearest, ngram_model, pii, sentencepiece_codec, simhash, token_alignment, token_files, toxicity
+from basketlab.llm import chat_format, decontamination, filter_audit, language_id, nearest, ngram_model, pii, secret_scan, sentencepiece_codec, simhash, token_alignment, token_files, toxicity
 from basketlab.workspace import work_path
 
 
@@ -155,3 +155,19 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
     return aligned.select("doc_id", *token_alignment.COUNTS, digest.alias("groups_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers and places of passwords, access keys, hexadecimal keys and other secrets."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", secret_scan.find_secrets("text", secret_scan.learn_secrets(docs.select("text"))).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
+        F.sha2(listed(F.filter("found", lambda s: s["kind"] != secret_scan.LEARNT)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
