@@ -179,7 +179,7 @@ def fit_kmeans(
     """
     vectors = _vectors(_in_fixed_order(points, key), cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit(vectors, cols, k, seed, max_iter, tol)
+        return _fit(vectors, cols, k, seed, max_iter, tol, distinct_points_up_to(vectors.select(VECTOR_COL), k))
     finally:
         vectors.unpersist()
 
@@ -189,9 +189,9 @@ def distinct_points_up_to(vectors: DataFrame, k: int) -> int:
     return vectors.distinct().limit(k).count()
 
 
-def _fit(vectors: DataFrame, cols: list[str], k: int, seed: int, max_iter: int, tol: float) -> KMeansFit:
+def _fit(vectors: DataFrame, cols: list[str], k: int, seed: int, max_iter: int, tol: float, distinct: int) -> KMeansFit:
     # With fewer distinct points than k, only that many centres can exist.
-    k = max(1, min(k, distinct_points_up_to(vectors.select(VECTOR_COL), k)))
+    k = max(1, min(k, distinct))
     if k == 1:
         row = vectors.agg(*[F.avg(c).alias(c) for c in cols]).first()
         centre = tuple(float(row[c] or 0.0) for c in cols)
@@ -220,9 +220,9 @@ def fit_kmeans_runs(
     """One MLlib fit for each ``(k, seed)``, several at a time over the same cached vectors."""
     vectors = _vectors(_in_fixed_order(points), cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vectors.count()
+        distinct = distinct_points_up_to(vectors.select(VECTOR_COL), max(k for k, _ in runs))
         with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-            return list(pool.map(lambda run: _fit(vectors, cols, *run, max_iter, tol), runs))
+            return list(pool.map(lambda run: _fit(vectors, cols, *run, max_iter, tol, distinct), runs))
     finally:
         vectors.unpersist()
 
@@ -234,11 +234,12 @@ def fit_kmeans_restarts(
     n_init: int = 10,
     seed: int = 42,
     max_iter: int = 300,
-    tol: float = 1e-4,
+    tol: float = 5e-3,
 ) -> tuple[KMeansFit, list[float]]:
     """``n_init`` starts from seeds ``seed, seed+1, ...``; the least within-cluster cost wins.
 
-    Returns the best fit (the earliest
+    A start ends when no centre moves by more than ``tol``. For four centres of z-scores, the
+    default is as strict as a summed squared shift of 1e-4. Returns the best fit (the earliest
     start on equal costs) and the cost of every start, in seed order.
     """
     fits = fit_kmeans_runs(points, cols, [(k, seed + i) for i in range(n_init)], max_iter, tol)

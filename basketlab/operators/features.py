@@ -63,14 +63,14 @@ def orders_with_summary(orders: DataFrame, lines: DataFrame, name: str = PRIOR)
     return attach_order_summary(prior_orders(orders, name), order_summary(lines))
 
 
-def customer_features(summarized: DataFrame) -> DataFrame:
-    """The four features per customer from one row per order with its summary.
+def customer_features(summarized: DataFrame, by: list[str] = ["user_id"]) -> DataFrame:
+    """The four features per customer, or per group of ``by``, from one row per order with its summary.
 
     ``reorder_rate`` is a ratio of sums, not a mean of per-order ratios; it is
     null when the customer's item total is 0. The day gap mean skips nulls and
     becomes NaN when any gap is NaN.
     """
-    return summarized.groupBy("user_id").agg(
+    return summarized.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.avg("item_count").alias("avg_basket_size"),
         ratio(F.sum("reordered_sum"), F.sum("item_count")).alias("reorder_rate"),

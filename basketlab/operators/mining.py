@@ -80,18 +80,16 @@ def frequent_pairs(lines: DataFrame, min_support: float) -> tuple[DataFrame, int
     Baskets are first cut down to frequent products, since no other product can be part of
     a frequent pair; only pairs of those are counted.
     """
-    bought = lines.select("order_id", "product_id").repartition("order_id").distinct()
+    bought = cut_lineage(lines.select("order_id", "product_id").repartition("order_id").distinct())
     n = bought.agg(F.count_distinct("order_id")).first()[0]
     bought = bought.where(F.col("product_id").isNotNull())
     enough = F.col("freq") >= F.lit(min_support) * F.lit(float(n))
     singles = cut_lineage(bought.groupBy("product_id").agg(F.count("*").alias("freq")).where(enough))
     kept = bought.join(singles.select("product_id"), "product_id", "left_semi")
     items = kept.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items"))
-    later = F.transform(
-        F.sequence(F.lit(1), F.size("items") - 1),
-        lambda i: F.transform(F.slice("items", i + 1, F.size("items")), lambda y: F.array(F.get("items", i - 1), y)),
-    )
-    pairs = items.where(F.size("items") > 1).select(F.explode(F.flatten(later)).alias("items"))
+    # One product at a time, so that a very large basket doesn't fill a task with its pairs.
+    first = items.select("items", F.posexplode("items").alias("at", "x"))
+    pairs = first.select("x", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("y")).select(F.array("x", "y").alias("items"))
     counted = pairs.groupBy("items").agg(F.count("*").alias("freq")).where(enough)
     return singles.select(F.array("product_id").alias("items"), "freq").unionByName(counted), n
 

@@ -10,34 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.sources.ingest import ingest, line_rules, order_rules, product_rules
 from basketlab.sources.tables import read_order_lines, read_orders, read_products, read_train_lines
-from basketlab.workspace import run_path
+from basketlab.workspace import job_path
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    return run_path(spark, "ingest", name), run_path(spark, "quarantine", name)
+def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    return job_path(spark, data_dir, "ingest", name), job_path(spark, data_dir, "quarantine", name)
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated orders; rows breaking a rule are quarantined."""
-    table, quarantine = _paths(spark, "orders")
+    table, quarantine = _paths(spark, data_dir, "orders")
     return ingest(read_orders(spark, data_dir), order_rules(), table, quarantine).valid
 
 
 def ingest_order_products_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated prior lines; unusable lines are quarantined."""
-    table, quarantine = _paths(spark, "order_products_prior")
+    table, quarantine = _paths(spark, data_dir, "order_products_prior")
     return ingest(read_order_lines(spark, data_dir), line_rules(), table, quarantine).valid
 
 
 def ingest_order_products_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated train lines under the same rules as the prior lines."""
-    table, quarantine = _paths(spark, "order_products_train")
+    table, quarantine = _paths(spark, data_dir, "order_products_train")
     return ingest(read_train_lines(spark, data_dir), line_rules(), table, quarantine).valid
 
 
 def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed catalog with names kept byte for byte; rows without an id are quarantined."""
-    table, quarantine = _paths(spark, "products")
+    table, quarantine = _paths(spark, data_dir, "products")
     return ingest(read_products(spark, data_dir), product_rules(), table, quarantine, dedupe=False).valid
 
 

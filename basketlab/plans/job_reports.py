@@ -16,7 +16,7 @@ from basketlab.plans.segment_job import segment_customers
 from basketlab.plans.segment_reports import USER_FEATURES_SQL
 from basketlab.sources.csv_io import read_csv
 from basketlab.sources.tables import read_order_lines, read_orders, read_products
-from basketlab.workspace import run_path
+from basketlab.workspace import cut_lineage, job_path
 
 ITEMSETS_CSV_SCHEMA = "items string, freq bigint, items_named string"
 RULES_CSV_SCHEMA = (
@@ -26,7 +26,7 @@ RULES_CSV_SCHEMA = (
 
 
 def _basket_job(spark: SparkSession, data_dir: str, name: str, **kwargs):
-    out = run_path(spark, "output", name)
+    out = job_path(spark, data_dir, "output", name)
     result = basket_analysis(
         read_order_lines(spark, data_dir), read_products(spark, data_dir), out, **kwargs
     )
@@ -56,17 +56,17 @@ def basket_analysis_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_itemsets_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named itemsets as written to CSV, read back with an explicit schema."""
     _, out = _basket_job(spark, data_dir, "basket_analysis")
-    return read_csv(spark, f"{out}/itemsets", ITEMSETS_CSV_SCHEMA)
+    return cut_lineage(read_csv(spark, f"{out}/itemsets", ITEMSETS_CSV_SCHEMA))
 
 
 def export_rules_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named confidence rules as written to CSV, read back with an explicit schema."""
     _, out = _basket_job(spark, data_dir, "basket_analysis")
-    return read_csv(spark, f"{out}/rules", RULES_CSV_SCHEMA)
+    return cut_lineage(read_csv(spark, f"{out}/rules", RULES_CSV_SCHEMA))
 
 
 def _support_job(spark: SparkSession, data_dir: str):
-    out = run_path(spark, "output", "support_analysis")
+    out = job_path(spark, data_dir, "output", "support_analysis")
     return support_analysis(read_order_lines(spark, data_dir), read_products(spark, data_dir), out)
 
 
@@ -81,7 +81,7 @@ def local_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segment_job(spark: SparkSession, data_dir: str, name: str, **kwargs):
-    out = run_path(spark, "output", name)
+    out = job_path(spark, data_dir, "output", name)
     return segment_customers(read_orders(spark, data_dir), read_order_lines(spark, data_dir), out, **kwargs)
 
 

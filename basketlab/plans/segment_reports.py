@@ -22,7 +22,7 @@ from basketlab.operators.products import order_products, top_products_per_group
 from basketlab.operators.scaling import Scaling, apply_scaling, fit_scaling
 from basketlab.plans.itemset_sql import itemset_ctes
 from basketlab.sources.tables import read_order_lines, read_orders, read_products
-from basketlab.workspace import cut_lineage, folder_key, run_path, work_path
+from basketlab.workspace import cut_lineage, folder_key, job_path, work_path
 
 K = 4
 SEED = 42
@@ -162,10 +162,11 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         kmeans_centres(spark, data_dir)
         scaling, centres = clustering.load_segment_model(spark, path)
     points = apply_scaling(_features(spark, data_dir), scaling)
-    scores = clustering.assign_nearest(points, centres, Z_COLUMNS)
-    out = run_path(spark, "scores", "segments")
-    scores.write.parquet(out)
-    return spark.read.parquet(out)
+    # A result in its own right, so that it outlives the next run's output.
+    scores = cut_lineage(clustering.assign_nearest(points, centres, Z_COLUMNS))
+    out = job_path(spark, data_dir, "scores", "segments")
+    scores.write.mode("overwrite").parquet(out)
+    return scores
 
 
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,8 +196,8 @@ def segment_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Itemsets in at least 5% of each segment's baskets, mined per segment."""
     order_cluster, lines = _segment_orders(spark, data_dir)
     joined = build_baskets(lines).join(order_cluster, "order_id")
-    out = run_path(spark, "segment_baskets")
-    joined.write.partitionBy("cluster").parquet(out)
+    out = job_path(spark, data_dir, "segment_baskets")
+    joined.write.mode("overwrite").partitionBy("cluster").parquet(out)
     seg_baskets = spark.read.schema(joined.schema).parquet(out)
     clusters = sorted(r["cluster"] for r in seg_baskets.select("cluster").distinct().collect())
     parts = []

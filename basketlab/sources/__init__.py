@@ -2,6 +2,8 @@
 
 from basketlab.sources.schemas import ORDER_LINES_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
 from basketlab.sources.tables import (
+    read_aisles,
+    read_departments,
     read_order_lines,
     read_orders,
     read_products,
@@ -18,4 +20,6 @@ __all__ = [
     "read_order_lines",
     "read_train_lines",
     "read_products",
+    "read_aisles",
+    "read_departments",
 ]

@@ -1,4 +1,4 @@
-"""Declared schemas of the three grocery tables.
+"""Declared schemas of the grocery tables.
 
 Reading with a declared schema avoids inference, keeps the narrow types
 (smallint, tinyint, float) and makes a malformed file fail loudly instead of
@@ -45,6 +45,10 @@ PRODUCTS_SCHEMA = StructType(
     ]
 )
 
+AISLES_SCHEMA = StructType([StructField("aisle_id", LongType()), StructField("aisle", StringType())])
+
+DEPARTMENTS_SCHEMA = StructType([StructField("department_id", LongType()), StructField("department", StringType())])
+
 ORDER_COLUMNS = [f.name for f in ORDERS_SCHEMA.fields]
 LINE_COLUMNS = [f.name for f in ORDER_LINES_SCHEMA.fields]
 PRODUCT_COLUMNS = [f.name for f in PRODUCTS_SCHEMA.fields]

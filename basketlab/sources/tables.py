@@ -1,7 +1,8 @@
 """Readers for the grocery tables.
 
 A data folder holds one file or folder per table: ``shop_orders``,
-``order_products_prior``, ``order_products_train`` and ``products``. Parquet is
+``order_products_prior``, ``order_products_train``, ``products``, ``aisles`` and
+``departments``. Parquet is
 the default; CSV folders with a header row are read with the declared schema and
 with ``"`` as the escape character, so a quoted name such as
 ``"Tart Tin 9"", Fluted"`` keeps its comma and quote instead of shifting the
@@ -14,7 +15,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from basketlab.sources.schemas import ORDER_LINES_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
+from basketlab.sources.schemas import (
+    AISLES_SCHEMA,
+    DEPARTMENTS_SCHEMA,
+    ORDER_LINES_SCHEMA,
+    ORDERS_SCHEMA,
+    PRODUCTS_SCHEMA,
+)
 
 ORDERS_TABLE = "shop_orders"
 PRIOR_LINES_TABLE = "order_products_prior"
@@ -27,6 +34,11 @@ PUBLISHED_NAMES = {
     TRAIN_LINES_TABLE: "order_products__train",
 }
 
+#: Columns of free text.
+NAME_COLUMNS = ("product_name", "aisle", "department")
+#: What the CSV parser puts for fields without anything; a control character that no field has.
+NO_VALUE = "\x1a"
+
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
@@ -35,16 +47,17 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV with a header and the declared schema; quoted fields keep commas and quotes.
 
-    Only tables with text can hold a line break inside a field. Files of the others are
-    split, so that several tasks read one file.
+    A field without anything is null, a quoted empty one is empty text. Only names can hold a
+    line break inside a field. Files without names are split, so that several tasks read one.
     """
-    has_text = any(field.name.endswith("_name") for field in schema)
+    has_text = any(field.name in NAME_COLUMNS for field in schema)
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", has_text)
+        .option("nullValue", NO_VALUE)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -79,3 +92,11 @@ def read_train_lines(spark: SparkSession, data_dir: str, fmt: str = "parquet") -
 
 def read_products(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, data_dir, PRODUCTS_TABLE, PRODUCTS_SCHEMA, fmt)
+
+
+def read_aisles(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, data_dir, "aisles", AISLES_SCHEMA, fmt)
+
+
+def read_departments(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, data_dir, "departments", DEPARTMENTS_SCHEMA, fmt)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,9 +50,9 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "basketlab", *parts])
 
 
-def run_path(spark: SparkSession, *parts: str) -> str:
-    """A path unique to one call, so that a later run leaves this one's results alone."""
-    return work_path(spark, "runs", uuid.uuid4().hex, *parts)
+def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where a job over ``data_dir`` writes: a later run replaces it, one over other data doesn't."""
+    return work_path(spark, *parts, folder_key(data_dir))
 
 
 def folder_key(data_dir: str) -> str:

@@ -10,7 +10,8 @@ from basketlab.operators.baskets import basket_sizes, order_id_cutoff
 from basketlab.operators.features import order_summary
 from basketlab.plans import ingest_reports, job_reports, segment_reports
 from basketlab.sources import read_order_lines, read_orders
-from basketlab.sources.csv_io import write_csv
+from basketlab.sources.csv_io import read_csv, write_csv
+from basketlab.workspace import job_path
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +42,15 @@ def test_results_outlive_a_run_on_other_data(spark, data_root, data_dir):
     assert len(first.collect()) == rows
 
 
+def test_a_run_replaces_the_earlier_output(spark, data_dir):
+    folders = [job_path(spark, data_dir, *parts) for parts in (("output", "basket_analysis_sampled"), ("ingest", "products"), ("scores", "segments"))]
+    for _ in range(2):
+        first = job_reports.basket_analysis_sampled(spark, data_dir)
+        rows = [ingest_reports.ingest_products(spark, data_dir).count(), segment_reports.score_customers(spark, data_dir).count()]
+    assert read_csv(spark, f"{folders[0]}/itemsets", job_reports.ITEMSETS_CSV_SCHEMA).count() == first.count()
+    assert [spark.read.parquet(folder).count() for folder in folders[1:]] == rows
+
+
 def test_scoring_again_does_not_fit(spark, data_dir, monkeypatch):
     first = segment_reports.score_customers(spark, data_dir)
     monkeypatch.setattr(segment_reports.clustering, "fit_kmeans", None)
