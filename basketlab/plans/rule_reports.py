@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from basketlab.operators import communities as community_ops
 from basketlab.operators import mining, significance
 from basketlab.operators.baskets import build_baskets
-from basketlab.operators.naming import lookup_names, name_arrays
-from basketlab.operators.recommend import suggest_products
+from basketlab.operators.naming import name_arrays
 from basketlab.operators.updates import update_itemsets, with_basket_count
 from basketlab.plans.basket_reports import CONFIDENCE_RULES_CTE, MIN_CONFIDENCE, MIN_SUPPORT
 from basketlab.plans.itemset_sql import itemset_ctes
 from basketlab.sources.tables import (
     read_aisles,
     read_order_lines,
-    read_orders,
     read_products,
     read_train_lines,
 )
@@ -28,20 +26,11 @@ PAIR_MIN_SUPPORT = 0.001
 LINK_MIN_LIFT = 2
 
 
-def _rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def history_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Confidence rules of the order history, and the counts of their products."""
     itemsets, n = mining.mine(build_baskets(read_order_lines(spark, data_dir)), MIN_SUPPORT)
     singles = itemsets.where(F.size("items") == 1).select(F.element_at("items", 1).alias("product_id"), "freq")
-    return mining.confidence_rules(itemsets, n, MIN_CONFIDENCE), singles
-
-
-def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that go with each customer's latest basket, by the rules of the order history."""
-    latest = build_baskets(read_train_lines(spark, data_dir))
-    suggested = suggest_products(latest, *_rules(spark, data_dir))
-    customers = read_orders(spark, data_dir).select("order_id", "user_id").dropDuplicates(["order_id"])
-    named = lookup_names(cut_lineage(suggested.join(customers, "order_id", "left")), "product_id", read_products(spark, data_dir))
-    return named.select("order_id", "user_id", "rank", "product_id", "product_name", "confidence")
+    return cut_lineage(mining.confidence_rules(itemsets, n, MIN_CONFIDENCE)), singles
 
 
 def aisle_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,23 +118,6 @@ def _covered(spark: SparkSession, path: str) -> tuple[int, int] | None:
 # Reference SQL (DuckDB, tables registered as views under their names), used by the tests as
 # an independent statement of what each report returns.
 
-BASKET_RECOMMENDATIONS_SQL = (
-    itemset_ctes(MIN_SUPPORT)
-    + CONFIDENCE_RULES_CTE
-    + """, latest AS (SELECT order_id, list(DISTINCT product_id) AS items FROM order_products_train
-                      WHERE product_id IS NOT NULL GROUP BY order_id),
-best AS (SELECT l.order_id, r.consequent[1] AS product_id, max(r.confidence) AS confidence
-         FROM latest l JOIN scored r ON list_has_all(l.items, r.antecedent)
-              AND NOT list_contains(l.items, r.consequent[1])
-         WHERE r.confidence >= 0.1::DOUBLE GROUP BY 1, 2)
-SELECT b.order_id, o.user_id,
-       (row_number() OVER (PARTITION BY b.order_id ORDER BY b.confidence DESC, b.product_id))::INTEGER AS rank,
-       b.product_id, p.product_name, b.confidence
-FROM best b LEFT JOIN (SELECT DISTINCT order_id, user_id FROM shop_orders) o USING (order_id)
-     LEFT JOIN products p ON p.product_id = b.product_id
-"""
-)
-
 _AISLE_LINES = (
     "(SELECT l.order_id, p.aisle_id AS product_id FROM order_products_prior l LEFT JOIN products p USING (product_id))"
 )
