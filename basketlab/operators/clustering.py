@@ -154,10 +154,15 @@ def _vectors(points: DataFrame, cols: list[str]) -> DataFrame:
     return assemble(points, cols).select(*cols, VECTOR_COL)
 
 
+#: Each iteration runs a task for every partition, so small ones would only cost time.
+POINTS_PER_PARTITION = 50_000
+
+
 def _in_fixed_order(points: DataFrame, key: str = "user_id") -> DataFrame:
+    """The points in partitions and an order that depend on nothing but the points themselves."""
     if key not in points.columns:
         return points
-    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = -(-points.count() // POINTS_PER_PARTITION) or 1
     return points.repartition(parts, key).sortWithinPartitions(key)
 
 
@@ -211,7 +216,7 @@ def _fit(vectors: DataFrame, cols: list[str], k: int, seed: int, max_iter: int,
 
 
 #: Fits that run side by side on the cached vectors.
-FITS_AT_ONCE = 5
+FITS_AT_ONCE = 10
 
 
 def fit_kmeans_runs(
