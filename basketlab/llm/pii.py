@@ -77,7 +77,8 @@ KINDS = [
         lambda value: value.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"), 0.6, r"\bip\b|address|host|server",
     ),
     Kind(
-        "card", r"[0-9]++(?:[ -][0-9]++)*+",
+        # Whole runs only, and none that is too short, so that plain numbers make no matches.
+        "card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,}+",
         lambda value: _has_digits(14, 19)(value) & passes_luhn(digits_of(value)), 0.8, "card|visa|credit|payment",
     ),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(10, 15), 0.7, "phone|call|mobile|tel|fax"),
@@ -98,18 +99,57 @@ KINDS = [
 ALWAYS_KEPT = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
+#: Spans handled at a time.
+BLOCK = 256
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _block_numbers(items: Column) -> Column:
+    return F.sequence(F.lit(0), F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / BLOCK).cast("int"))
+
+
+def _block(items: Column, number: Column) -> Column:
+    return F.slice(items, number * BLOCK + 1, F.lit(BLOCK))
+
+
+def _running(items: Column, step: Callable[[Column, Column], Column], kind: str) -> Column:
+    """``[step(null, x1), step(that, x2), ...]``: each item with what the one before it led to.
+
+    An array can only grow by being copied, so the result grows in blocks, which keeps the time
+    for very many items from growing with their square. ``kind`` is the type of the results.
+    """
+
+    def last(done: Column) -> Column:
+        return F.try_element_at(done, F.lit(-1))
+
+    def blocks(items: Column) -> Column:
+        return F.aggregate(
+            _block_numbers(items),
+            F.array().cast(f"array<array<{kind}>>"),
+            lambda done, i: F.concat(done, F.array(_let(last(last(done)), lambda before: F.aggregate(
+                _block(items, i),
+                F.array().cast(f"array<{kind}>"),
+                lambda own, item: F.concat(own, F.array(step(F.coalesce(last(own), before), item))),
+            )))),
+        )
+
+    return F.flatten(_let(items, blocks))
 
 
 def _spans_of(text: Column, order: int, kind: Kind) -> Column:
     """Confirmed spans of one kind; leftmost matches that don't overlap, none tried again."""
     # What stands between the matches gives their places, in characters.
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value"))
-    nothing = F.array().cast("array<struct<start:int,end:int,gap:string,value:string>>")
-    placed = F.aggregate(
-        F.filter(parts, lambda part: part["value"].isNotNull()),
-        nothing,
-        lambda done, part: F.concat(done, F.array(_placed(_last_end(done), part))),
-    )
+
+    def place(before: Column, part: Column) -> Column:
+        start = F.coalesce(before["end"], F.lit(0)) + F.length(part["gap"])
+        return F.struct(start.alias("start"), (start + F.length(part["value"])).alias("end"), part["gap"].alias("gap"), part["value"].alias("value"))
+
+    placed = _running(F.filter(parts, lambda part: part["value"].isNotNull()), place, "struct<start:int,end:int,gap:string,value:string>")
     valid = F.filter(placed, lambda span: kind.valid(span["value"]))
     scored = F.transform(valid, lambda span: F.struct(
         span["start"].alias("start"), F.lit(order).alias("kind_order"), F.lit(kind.name).alias("kind"), span["end"].alias("end"),
@@ -121,15 +161,6 @@ def _spans_of(text: Column, order: int, kind: Kind) -> Column:
 SPANS = "array<struct<start:int,kind_order:int,kind:string,end:int,score:double>>"
 
 
-def _last_end(spans: Column) -> Column:
-    return F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0))
-
-
-def _placed(at: Column, part: Column) -> Column:
-    start = at + F.length(part["gap"])
-    return F.struct(start.alias("start"), (start + F.length(part["value"])).alias("end"), part["gap"].alias("gap"), part["value"].alias("value"))
-
-
 def personal_data(text: str | Column, min_score: float = 0.5) -> Column:
     """Array of spans ``(start, kind_order, kind, end, score)`` by start, then kind.
 
@@ -149,26 +180,24 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float
     columns stay as they are.
     """
     text = F.col(text_col)
-    joined = F.aggregate(
-        F.col("personal_data"),
-        F.array().cast("array<struct<start:int,end:int,kind:string>>"),
-        lambda done, span: F.when(
-            _last_end(done) > span["start"],
-            F.concat(F.slice(done, 1, F.size(done) - 1), F.transform(
-                F.slice(done, F.size(done), 1),
-                lambda last: F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), last["kind"].alias("kind")),
-            )),
-        ).otherwise(F.concat(done, F.array(F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))))),
-    )
-    ends = F.concat(F.array(F.lit(0)), F.transform("masked_spans", lambda span: span["end"]))
-    pieces = F.transform(
-        F.arrays_zip(ends.alias("after"), F.col("masked_spans").alias("span")),
-        lambda part: F.when(part["span"].isNull(), F.substring(text, part["after"] + 1, F.length(text))).otherwise(
-            F.concat(F.substring(text, part["after"] + 1, part["span"]["start"] - part["after"]), F.lit("["), F.upper(part["span"]["kind"]), F.lit("]"))
-        ),
-    )
-    masked = F.when(F.size("masked_spans") > 0, F.array_join(pieces, "")).otherwise(text)
-    return (
-        docs.withColumn("personal_data", personal_data(text, min_score)).withColumn("masked_spans", joined)
-        .withColumn(text_col, masked).select(*docs.columns)
-    )
+
+    def reach(before: Column, span: Column) -> Column:
+        start = F.coalesce(before["end"], F.lit(0))
+        return F.struct(start.alias("after"), span["start"].alias("start"), F.greatest(start, span["end"]).alias("end"), span["kind"].alias("kind"))
+
+    def masked_block(spans: Column) -> Column:
+        # Finding a place takes longer the further in it is, so the block's part is cut out first.
+        at = F.element_at(spans, 1)["after"]
+        return _let(F.substring(text, at + 1, F.element_at(spans, -1)["end"] - at), lambda part: F.array_join(F.transform(
+            spans, lambda span: F.when(span["start"] >= span["after"], F.concat(
+                F.substring(part, span["after"] - at + 1, span["start"] - span["after"]), F.lit("["), F.upper(span["kind"]), F.lit("]")
+            )).otherwise("")
+        ), ""))
+
+    def masked(spans: Column) -> Column:
+        blocks = F.transform(_block_numbers(spans), lambda i: _let(_block(spans, i), masked_block))
+        rest = F.substring(text, F.element_at(spans, -1)["end"] + 1, F.length(text))
+        return F.when(F.size(spans) > 0, F.concat(F.array_join(blocks, ""), rest)).otherwise(text)
+
+    spans = _running(personal_data(text, min_score), reach, "struct<after:int,start:int,end:int,kind:string>")
+    return docs.withColumn(text_col, _let(spans, masked))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +126,59 @@ def test_personal_data_spans_and_masks(spark):
     assert masked[9] == PERSONAL[9][0]
 
 
+BASE = [
+    ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
+    ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value, digits: all(int(part) <= 255 for part in value.split("."))),
+    ("card", r"[0-9]([\x20-]?[0-9])+", lambda value, digits: 14 <= len(digits) <= 19 and luhn(digits)),
+    ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value, digits: 10 <= len(digits) <= 15),
+]
+
+
+def luhn(digits):
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def plain_personal_data(text):
+    found = []
+    for place, (kind, pattern, valid) in enumerate(BASE):
+        for match in re.finditer(pattern, text or ""):
+            if valid(match[0], re.sub("[^0-9]", "", match[0])):
+                found.append((match.start(), place, kind, match.end()))
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def test_personal_data_equals_plain_patterns_on_random_texts(spark):
+    # Made-up pieces of addresses and numbers in any order; the card number is a test number.
+    draw = random.Random(8)
+    signs = [*"0123456789", " ", "-", ".", "+", "(", "@", "a", "é", "4111 1111 1111 1111", "10.0.0.1", "x.y@example.com", " +1 202 555-0143 "]
+    texts = ["".join(draw.choices(signs, k=draw.choice([3, 20, 60]))) for _ in range(1500)]
+    texts += ["".join(draw.choices("0123456789 -", k=40)) for _ in range(500)]
+    texts.append(" ".join(draw.choices(["12", "345", "x.y@example.com", "4111 1111 1111 1111,"], k=1000)))  # more than a block
+    rows = spark.createDataFrame([(text, i, i) for i, text in enumerate(texts)], "text string, personal_data int, masked_spans int")
+    got = rows.select("text", pii.personal_data("text").alias("found")).collect()
+    for r in got:
+        assert [(s.kind, s.start, s.end) for s in r.found if s.kind in pii.ALWAYS_KEPT] == plain_personal_data(r.text)
+    masked = pii.mask_personal_data(rows).collect()
+    for r, before in zip(masked, got):
+        expected, after = "", 0
+        for span in before.found:
+            if span.start >= after:
+                expected += before.text[after : span.start] + f"[{span.kind.upper()}]"
+            after = max(after, span.end)
+        assert r.text == expected + before.text[after:]
+    assert [(r.personal_data, r.masked_spans) for r in masked] == [(i, i) for i in range(len(texts))]
+
+
+def test_texts_full_of_numbers_take_seconds(spark):
+    numbers = " ".join(str(i * 7919 % 100_000) for i in range(200_000))
+    mails = " ".join(f"u{i}@example.com" for i in range(10_000))
+    rows = spark.createDataFrame([(numbers,), (mails,)], "text string")
+    start = time.monotonic()
+    assert [r.n for r in rows.select(F.size(pii.personal_data("text")).alias("n")).collect()] == [0, 10_000]
+    assert pii.mask_personal_data(rows).where("text LIKE '%[EMAIL] [EMAIL]'").count() == 1
+    assert time.monotonic() - start < 60
+
+
 def test_languages_are_told_apart(spark):
     # Made-up languages: each draws its words from other letters.
     draw = random.Random(1)
