@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.llm import decontamination, language_id, pii, sentencepiece_codec, simhash
@@ -17,6 +17,15 @@ from basketlab.llm.queries import read, tokenizer_file
 from basketlab.workspace import work_path
 
 
+def _apart(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with plain names for all columns but the text, and what gives them back.
+
+    An operator can then add its own columns, whatever the names of those of ``docs``.
+    """
+    names = {name: name if name == "text" else f"column{i}" for i, name in enumerate(docs.columns)}
+    return docs.select(*[F.col(name).alias(plain) for name, plain in names.items()]), [F.col(plain).alias(name) for name, plain in names.items()]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter; label documents that have no label.
 
@@ -25,22 +34,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     profiles = language_id.learn_profiles(docs, "lang", "text")
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found_lang", language_id.identify("text", profiles)["lang"])
-    return found.where(F.col("found_lang") != language_id.UNDETERMINED).withColumn(
-        "lang", F.coalesce("lang", "found_lang")
-    ).select(*docs.columns)
+    plain, own = _apart(docs)
+    found = plain.withColumn("found_lang", language_id.identify("text", profiles)["lang"])
+    own[docs.columns.index("lang")] = F.coalesce(own[docs.columns.index("lang")], "found_lang").alias("lang")
+    return found.where(F.col("found_lang") != language_id.UNDETERMINED).select(*own)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id."""
-    repeats = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """Of near-duplicate documents, keep the one with the smallest id, null being the greatest.
+
+    Of rows that share that id, one stays, so repeated rows become one row.
+    """
+    plain, own = _apart(docs)
+    doc_id = F.col(f"column{docs.columns.index('doc_id')}")
+    key = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    keyed = plain.withColumn("key", key)
+    groups = simhash.near_duplicates(keyed.select("key", "text"), "key")
+    kept = groups.where("key = component_id").select("key")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*own)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = decontamination.find_benchmark_text(docs, read(spark, data_dir, "benchmark"))
-    return found.where("not contaminated").select(*docs.columns)
+    plain, own = _apart(docs)
+    found = decontamination.find_benchmark_text(plain, read(spark, data_dir, "benchmark"))
+    return found.where("not contaminated").select(*own)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
