@@ -16,11 +16,13 @@ from __future__ import annotations
 import re
 import struct
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -73,6 +75,11 @@ class SeekableReader:
     def __len__(self) -> int:
         return len(self._entries)
 
+    @property
+    def sizes(self) -> np.ndarray:
+        """Size of each frame's content."""
+        return self._entries[:, 1].astype(np.int64)
+
     def frame(self, i: int) -> bytes:
         packed, size, checksum = self._entries[i].tolist()
         self._source.seek(int(self._starts[i]))
@@ -86,11 +93,29 @@ def byte_level_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.nda
     """Function from texts to their ids by a byte-level BPE tokenizer, without added tokens.
 
     Ids equal those of the library for whole texts, but each distinct word, with the space
-    before it, is encoded once. The tokenizer's own special strings hold no spaces, so they
-    are found inside a word as they are in a text.
+    before it, is encoded once. New words are encoded side by side, as one text, and the ids
+    are dealt back by the bytes that they stand for. The tokenizer's own special strings hold no
+    spaces, so they are found inside a word as they are in a text.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    table = ChunkTable(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        # Each character of a token stands for one byte, except in special strings.
+        sizes[i] = len(token.encode()) if token in special else len(token)
+
+    def encode(words: list[str]) -> list[list[int]]:
+        # Only words that a space begins can stand after others.
+        joined = [word for word in words if word[:1] == " " and not word[1:2].isspace()]
+        apart = set(words).difference(joined)
+        ids = tokenizer.encode("".join(joined), add_special_tokens=False).ids
+        word_ends = np.cumsum([len(word) if word.isascii() else len(word.encode()) for word in joined])
+        ends = np.searchsorted(np.cumsum(sizes[ids]), word_ends, side="right").tolist()
+        found = dict(zip(joined, (ids[start:end] for start, end in zip([0, *ends], ends))))
+        found.update((word, tokenizer.encode(word, add_special_tokens=False).ids) for word in apart)
+        return [found[word] for word in words]
+
+    table = ChunkTable(encode)
     return lambda texts: table.encode([WORD_START.split(text) for text in texts])
 
 
@@ -136,30 +161,65 @@ def write_token_files(
     parts.select("file", start, "documents", "tokens", "first_id").write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(id, start, tokens)`` of all documents in ``folder``.
+def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+    """``(id, start, tokens)`` of all documents in ``folder``, or of those whose ids are wanted.
 
     ``start`` is the number of token ids in all documents before, ``tokens`` the document's
-    own ids as little-endian unsigned 32-bit integers.
+    own ids as little-endian unsigned 32-bit integers. ``wanted`` has the ids as its first
+    column; repeated ones count once, and null or unknown ones find nothing. Only the files that
+    may hold them are opened, and only their frames unpacked.
     """
     manifest = spark.read.parquet(f"{folder}/manifest")
     id_type = manifest.schema["first_id"].dataType.simpleString()
+    schema = f"id {id_type}, start long, tokens binary"
 
     def read_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for name, start in zip(*(column.to_pylist() for column in batch.columns)):
-                with store.open_input_file(f"{base}/{name}") as source:
-                    reader = SeekableReader(source, source.size())
-                    ids = pa.ipc.open_stream(reader.frame(len(reader) - 1)).read_all()["id"].combine_chunks()
-                    for at in range(0, len(ids), READ_ROWS):
-                        tokens = [reader.frame(i) for i in range(at, min(at + READ_ROWS, len(ids)))]
-                        starts = start + np.cumsum([0, *(len(x) // 4 for x in tokens)])
-                        start = int(starts[-1])
-                        yield pa.RecordBatch.from_arrays([ids[at : at + READ_ROWS], pa.array(starts[:-1]), pa.array(tokens, pa.binary())], ["id", "start", "tokens"])
-
-    files = manifest.select("file", "start").repartition("file")
-    return files.mapInArrow(read_part, f"id {id_type}, start long, tokens binary")
+                yield from _open_documents(folder, name, start, None)
+
+    if wanted is None:
+        files = manifest.select("file", "start")
+        # As many tasks as files: left to itself, Spark would give all of these few rows to one.
+        return files.repartition(max(1, manifest.count()), "file").mapInArrow(read_part, schema)
+
+    # One row for each file. Ids are in order over all files, null first.
+    rows = manifest.orderBy("start").collect()
+    known = [row for row in rows if row.first_id is not None]
+    # Ids after nulls may be in the file that begins with a null.
+    places = [row for row in rows if row.first_id is None][-1:] + known
+
+    def find_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(i, bisect_right(known, i, key=lambda row: row.first_id) - 1 + len(places) - len(known)) for i in batch.column(0).to_pylist()]
+            found = [(i, places[at]) for i, at in found if at >= 0]
+            columns = [i for i, _ in found], [row.file for _, row in found], [row.start for _, row in found]
+            kinds = batch.schema.types[0], pa.string(), pa.int64()
+            yield pa.RecordBatch.from_arrays([pa.array(*column) for column in zip(columns, kinds)], ["id", "file", "start"])
+
+    def read_wanted(group: tuple, table: pa.Table) -> pa.Table:
+        found = [*_open_documents(folder, group[0].as_py(), group[1].as_py(), table["id"].combine_chunks())]
+        return pa.Table.from_batches(found)
+
+    ids = wanted.select(F.col(wanted.columns[0]).cast(id_type).alias("id")).where("id is not null").distinct()
+    return ids.mapInArrow(find_files, f"id {id_type}, file string, start long").groupBy("file", "start").applyInArrow(read_wanted, schema)
+
+
+def _open_documents(folder: str, name: str, start: int, wanted: pa.Array | None) -> Iterator[pa.RecordBatch]:
+    store, base = fs.FileSystem.from_uri(folder)
+    with store.open_input_file(f"{base}/{name}") as source:
+        yield from read_documents(SeekableReader(source, source.size()), start, wanted)
+
+
+def read_documents(reader: SeekableReader, start: int, wanted: pa.Array | None) -> Iterator[pa.RecordBatch]:
+    """Documents of one file, of which ``start`` tokens precede the first; all, or those wanted."""
+    ids = pa.ipc.open_stream(reader.frame(len(reader) - 1)).read_all()["id"].combine_chunks()
+    starts = start + np.cumsum(np.append(0, reader.sizes // 4))
+    places = np.arange(len(ids)) if wanted is None else np.flatnonzero(pc.is_in(ids, wanted).to_numpy(zero_copy_only=False))
+    for at in range(0, max(len(places), 1), READ_ROWS):
+        part = places[at : at + READ_ROWS]
+        tokens = pa.array([reader.frame(i) for i in part.tolist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(part)), pa.array(starts[part]), tokens], ["id", "start", "tokens"])
 
 
 def _to_stream(table: pa.Table) -> bytes:

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -48,6 +49,36 @@ def test_token_files_round_trip(spark, docs, tokenizer_json, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_only_wanted_documents_are_unpacked(spark, docs, tokenizer_json, tmp_path):
+    ids = [None, None, *range(0, 200, 2)]
+    texts = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(7)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that there are several files
+    try:
+        token_files.write_token_files(texts, str(tmp_path / "tokens"), tokenizer_json, end_id=2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert spark.read.parquet(str(tmp_path / "tokens/manifest")).count() > 1
+    everything = {r.id: (r.start, r.tokens) for r in token_files.read_token_files(spark, str(tmp_path / "tokens")).collect()}
+    wanted = spark.createDataFrame([(0,), (0,), (98,), (99,), (None,), (-5,), (198,), (1000,)], "id int")
+    got = token_files.read_token_files(spark, str(tmp_path / "tokens"), wanted).collect()
+    assert sorted((r.id, (r.start, r.tokens)) for r in got) == [(i, everything[i]) for i in (0, 98, 198)]
+
+    class Counting(token_files.SeekableReader):
+        unpacked = 0
+
+        def frame(self, i):
+            Counting.unpacked += 1
+            return super().frame(i)
+
+    path = max((tmp_path / "tokens").glob("*.zst"), key=os.path.getsize)
+    with path.open("rb") as source:
+        reader = Counting(source, path.stat().st_size)
+        own = [i for batch in token_files.read_documents(reader, 0, None) for i in batch["id"].to_pylist()]
+        Counting.unpacked = 0
+        found = [*token_files.read_documents(reader, 0, pa.array(own[3:5]))]
+        assert found[0]["id"].to_pylist() == own[3:5] and Counting.unpacked == 3  # the ids and two documents
+
+
 def test_damaged_frames_are_noticed(tmp_path):
     path = tmp_path / "file"
     with path.open("wb") as out:
