@@ -18,6 +18,7 @@ import struct
 import uuid
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -89,13 +90,15 @@ class SeekableReader:
         return content
 
 
+@lru_cache(maxsize=1)
 def byte_level_encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]:
     """Function from texts to their ids by a byte-level BPE tokenizer, without added tokens.
 
     Ids equal those of the library for whole texts, but each distinct word, with the space
     before it, is encoded once. New words are encoded side by side, as one text, and the ids
     are dealt back by the bytes that they stand for. The tokenizer's own special strings hold no
-    spaces, so they are found inside a word as they are in a text.
+    spaces, so they are found inside a word as they are in a text. A worker keeps its encoder
+    from one task to the next.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
@@ -139,7 +142,8 @@ def write_token_files(
         with store.open_output_stream(f"{base}/{name}", compression=None) as out:
             writer = SeekableWriter(out)
             for batch in batches:
-                ids.append(batch.column(0))
+                # A copy, as the column itself would keep the texts of its batch in memory.
+                ids.append(batch.column(0).take(pa.array(np.arange(len(batch)))))
                 for at in range(0, len(batch), TEXTS_AT_ONCE):
                     for found in encode([text or "" for text in batch.column(1)[at : at + TEXTS_AT_ONCE].to_pylist()]):
                         writer.add(np.append(found, end_id).astype("<u4").tobytes())
