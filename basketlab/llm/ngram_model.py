@@ -13,8 +13,8 @@ score is the sum of what the shards answer for its n-grams, in any order.
 from __future__ import annotations
 
 import pickle
-import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import repeat
 from typing import NamedTuple
 
@@ -23,7 +23,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
@@ -91,12 +92,30 @@ def ngrams_of(hashes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
     return text[length - 1 :][inside], keys[:-1][inside], keys[1:][inside]
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each job remove its shuffle files when it ends, not when their last reader is forgotten."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def learn_ngrams(texts: DataFrame, folder: str, order: int = 3) -> NgramModel:
     """Learn from the first column of ``texts`` and write the trie into ``folder``.
 
     ``folder`` is a new path in storage that all executors share. Null texts count as empty
-    texts, which hold an end token; without any rows, there are no tokens.
+    texts, which hold an end token; without any rows, there are no tokens. Repeated texts count
+    each time.
     """
+    with _dropping_shuffles(texts.sparkSession):
+        return _learn(texts, folder, order)
+
+
+def _learn(texts: DataFrame, folder: str, order: int) -> NgramModel:
     spark = texts.sparkSession
 
     def words(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -245,14 +264,15 @@ def score_texts(docs: DataFrame, model: NgramModel, text_col: str = "text") -> D
     total = _total(model)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            name = uuid.uuid4().hex
+        # A task that runs again gives its slices the same names.
+        for number, part in enumerate(_slices(batches)):
+            name = f"{TaskContext.get().partitionId()} {number}"
             hashes, starts = tokens_of(part.column(0))
             # The texts' other columns take part in no look-up and go to any shard.
             # Taking the rows leaves the rest of their batch behind.
             own = part.select(list(range(1, part.num_columns))).take(pa.array(np.arange(len(part))))
             kept = pickle.dumps((pa.Table.from_batches([own]), np.diff(starts)))
-            rows = [(name, 0, int(name[:8], 16) % model.shards, kept)]
+            rows = [(name, 0, number % model.shards, kept)]
             for length in range(2, model.order + 1):
                 text, context, suffix = ngrams_of(hashes, starts, length)
                 shard = context % model.shards
