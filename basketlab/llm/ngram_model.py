@@ -15,6 +15,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from itertools import repeat
 from typing import NamedTuple
 
@@ -35,6 +36,8 @@ DISCOUNT = 0.9
 HASH_SEED = 42
 #: Training tokens for each shard of the trie.
 SHARD_TOKENS = 1 << 21
+#: Bits of a filter for each n-gram that is kept.
+FILTER_BITS = 12
 #: Texts handled at a time, and distinct n-grams that a task gathers before adding them up.
 TEXTS_AT_ONCE, PENDING = 2_000, 1 << 21
 
@@ -82,14 +85,53 @@ def joined_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
 
 
-def ngrams_of(hashes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, context and suffix of each n-gram; the last two are hashes of one word less."""
+def ngrams_of(hashes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, Parts, Parts]:
+    """Text, context and suffix of each n-gram, which are the n-gram without its last and first word."""
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    keys = hashes
+    keys, homes = hashes, hashes
     for _ in range(length - 2):
-        keys = joined_key(keys[:-1], keys[1:])
+        keys, homes = joined_key(keys[:-1], keys[1:]), keys[: len(keys) - 1]
     inside = text[length - 1 :] == text[: max(len(text) - length + 1, 0)]
-    return text[length - 1 :][inside], keys[:-1][inside], keys[1:][inside]
+    context, suffix = (Parts(keys[part][inside], homes[part][inside]) for part in (slice(None, -1), slice(1, None)))
+    return text[length - 1 :][inside], context, suffix
+
+
+class Parts(NamedTuple):
+    """Hashes of n-grams, and those by which they are dealt to shards: of their contexts, or of words."""
+
+    keys: np.ndarray
+    homes: np.ndarray
+
+
+@lru_cache(maxsize=1 << 14)
+def _filter_bits(folder: str, name: str) -> np.ndarray | None:
+    table = _open_if_written(folder, name)
+    return table and np.frombuffer(table["bits"][0].as_buffer(), np.uint8)
+
+
+def _filter_places(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    mixed = joined_key(keys, ~keys).view(np.uint64)
+    return tuple((half % np.uint64(size)).astype(np.int64) for half in (mixed >> np.uint64(32), mixed & np.uint64(0xFFFFFFFF)))
+
+
+def write_filter(keys: np.ndarray, folder: str, name: str) -> None:
+    """Write a Bloom filter of n-grams that occur often enough; about one in 50 others passes it."""
+    bits = np.zeros(8 * (FILTER_BITS * len(keys) // 8 + 1), np.uint8)
+    for places in _filter_places(keys, len(bits)):
+        bits[places] = 1
+    write_table(pa.table({"bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.large_binary())}), folder, name)
+
+
+def may_be_kept(parts: Parts, folder: str, length: int, shards: int) -> np.ndarray:
+    """Whether each n-gram of this length may be in the model; False is certain."""
+    shard_of, found = parts.homes % shards, np.zeros(len(parts.keys), bool)
+    order = np.argsort(shard_of, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(shard_of[order])) + 1) if len(order) else ():
+        bits = _filter_bits(folder, f"filter{length}-{shard_of[own[0]]}")
+        if bits is not None:
+            one, two = (bits[places >> 3] >> (places & 7) & 1 for places in _filter_places(parts.keys[own], 8 * len(bits)))
+            found[own] = (one & two).astype(bool)
+    return found
 
 
 @contextmanager
@@ -132,6 +174,8 @@ def _learn(texts: DataFrame, folder: str, order: int) -> NgramModel:
 
     def write_words(group: tuple, table: pa.Table) -> pa.Table:
         write_table(table.select(["key", "n"]).sort_by("key").combine_chunks(), folder, f"level1-{group[0].as_py()}")
+        often = table["n"].to_numpy() >= MIN_COUNT
+        write_filter(table["key"].to_numpy()[often], folder, f"filter1-{group[0].as_py()}")
         return table.select(["n"]).slice(0, 1)
 
     shard = F.pmod("key", F.lit(model.shards)).alias("shard")
@@ -140,9 +184,13 @@ def _learn(texts: DataFrame, folder: str, order: int) -> NgramModel:
     for length in range(2, order + 1):
 
         def grams(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            return ngrams_of(*tokens_of(text), length)[1:]
+            # An n-gram with a part that is too rare is too rare itself.
+            _, context, suffix = ngrams_of(*tokens_of(text), length)
+            kept = may_be_kept(context, folder, length - 1, model.shards) & may_be_kept(suffix, folder, length - 1, model.shards)
+            return context.keys[kept], suffix.keys[kept]
 
         def write_shard(group: tuple, table: pa.Table) -> pa.Table:
+            write_filter(joined_key(table["context"].to_numpy(), table["suffix"].to_numpy()), folder, f"filter{length}-{group[0].as_py()}")
             return _write_shard(folder, f"level{length}-{group[0].as_py()}", table)
 
         # Parts of an n-gram occur at least as often as it does, so both are in the level above.
@@ -150,8 +198,12 @@ def _learn(texts: DataFrame, folder: str, order: int) -> NgramModel:
         found = found.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("context_n")), "context")
         found = found.join(shorter.select(F.col("key").alias("suffix"), F.col("log_p").alias("suffix_log_p")), "suffix")
         dealt = found.withColumn("shard", F.pmod("context", F.lit(model.shards))).groupBy("shard")
-        dealt.applyInArrow(write_shard, "key long, n long, log_p double").write.parquet(f"{folder}/counts{length}")
-        shorter = spark.read.parquet(f"{folder}/counts{length}")
+        written = dealt.applyInArrow(write_shard, "key long, n long, log_p double")
+        if length == order:  # nothing builds on the last level's counts
+            written.agg(F.count("*")).first()
+        else:
+            written.write.parquet(f"{folder}/counts{length}")
+            shorter = spark.read.parquet(f"{folder}/counts{length}")
     return model
 
 
@@ -275,6 +327,10 @@ def score_texts(docs: DataFrame, model: NgramModel, text_col: str = "text") -> D
             rows = [(name, 0, number % model.shards, kept)]
             for length in range(2, model.order + 1):
                 text, context, suffix = ngrams_of(hashes, starts, length)
+                if length > 2:  # without its context, the model has nothing to say about an n-gram
+                    kept = may_be_kept(context, model.folder, length - 1, model.shards)
+                    text, context, suffix = text[kept], Parts(context.keys[kept], context.homes), Parts(suffix.keys[kept], suffix.homes)
+                context, suffix = context.keys, suffix.keys
                 shard = context % model.shards
                 order = np.argsort(shard, kind="stable")
                 ends = np.flatnonzero(np.diff(shard[order], append=-1)) + 1
