@@ -13,6 +13,7 @@ score is the sum of what the shards answer for its n-grams, in any order.
 from __future__ import annotations
 
 import pickle
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
@@ -36,6 +37,8 @@ DISCOUNT = 0.9
 HASH_SEED = 42
 #: Training tokens for each shard of the trie.
 SHARD_TOKENS = 1 << 21
+#: Parts in which texts are scored.
+ROUNDS = 4
 #: Bits of a filter for each n-gram that is kept.
 FILTER_BITS = 12
 #: Texts handled at a time, and distinct n-grams that a task gathers before adding them up.
@@ -194,7 +197,8 @@ def _learn(texts: DataFrame, folder: str, order: int) -> NgramModel:
             return _write_shard(folder, f"level{length}-{group[0].as_py()}", table)
 
         # Parts of an n-gram occur at least as often as it does, so both are in the level above.
-        found = _added_up(texts, grams).where(F.col("n") >= MIN_COUNT)
+        _added_up(texts, grams).where(F.col("n") >= MIN_COUNT).write.parquet(f"{folder}/found{length}")
+        found = spark.read.parquet(f"{folder}/found{length}")
         found = found.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("context_n")), "context")
         found = found.join(shorter.select(F.col("key").alias("suffix"), F.col("log_p").alias("suffix_log_p")), "suffix")
         dealt = found.withColumn("shard", F.pmod("context", F.lit(model.shards))).groupBy("shard")
@@ -306,8 +310,20 @@ def score_texts(docs: DataFrame, model: NgramModel, text_col: str = "text") -> D
     ``score`` that of the model; ``n_known`` is the number of tokens that occur in the
     training texts. Columns of ``docs`` with these names are replaced.
 
-    Slices of texts send their n-grams to the shards, whose answers are added up by slice.
+    Slices of texts send their n-grams to the shards, whose answers are added up by slice. That
+    takes several times the texts' size, so it is done in ``ROUNDS``, each with its share of the
+    rows, whose results are written beside the model.
     """
+    folder = f"{model.folder}/scores/{uuid.uuid4().hex}"
+    numbered = docs.select("*", (F.monotonically_increasing_id() % ROUNDS).alias("scoring_round"))
+    with _dropping_shuffles(docs.sparkSession):
+        for i in range(ROUNDS):
+            part = numbered.where(F.col("scoring_round") == i).select(*[F.col(name) for name in docs.columns])
+            _score(part, model, text_col).write.mode("append").parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _score(docs: DataFrame, model: NgramModel, text_col: str) -> DataFrame:
     result = {"n_tokens": LongType(), "n_known": LongType(), "base_score": DoubleType(), "score": DoubleType()}
     others = [name for name in docs.columns if name not in (text_col, *result)]
     schema = StructType([docs.schema[name] for name in others])
