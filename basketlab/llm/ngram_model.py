@@ -383,8 +383,8 @@ def _score(docs: DataFrame, model: NgramModel, text_col: str) -> DataFrame:
         return table
 
     asked = docs.select(text_col, *others).mapInArrow(ask, "slice string, length long, shard long, content binary")
-    # More parts than shards, as each part's questions may reach Python in one batch.
-    dealt = asked.repartition(4 * model.order * model.shards, "length", "shard", F.crc32(F.col("slice").cast("binary")) % 4)
+    # A task answers for one or two shards of a level, so that each is opened once in a round.
+    dealt = asked.repartition(model.order * model.shards, "length", "shard")
     answers = dealt.sortWithinPartitions("length", "shard").mapInArrow(answer, "slice string, length long, content binary")
     return answers.groupBy("slice").applyInArrow(add_up, schema)
 
