@@ -42,7 +42,7 @@ ROUNDS = 4
 #: Bits of a filter for each n-gram that is kept.
 FILTER_BITS = 12
 #: Texts handled at a time, and distinct n-grams that a task gathers before adding them up.
-TEXTS_AT_ONCE, PENDING = 2_000, 1 << 21
+TEXTS_AT_ONCE, PENDING = 2_000, 1 << 20
 
 
 class NgramModel(NamedTuple):
