@@ -6,23 +6,21 @@ and ``s(X) = freq(X) / N``, an itemset is frequent when
 support is ``s(A ∪ C)``, confidence ``s(A ∪ C) / s(A)`` and lift
 ``confidence / s(C)``.
 
-Itemsets are mined with MLlib's parallel FP-growth: the frequent items are
-counted in one distributed pass, each basket is split into conditional
-transactions keyed by item group, and every group grows its own FP-tree, so no
-basket is paired with every other and a popular item does not make one task
-large. Rules are then derived from the itemset table with equi-joins, which
-is small next to the order lines.
+Itemsets are mined size by size: a set is a candidate only if all its subsets are
+frequent, and tasks count the candidates in blocks of baskets, as bits. No basket is
+paired with another, and only counts are shuffled. Rules are then derived from the
+itemset table with equi-joins, which is small next to the order lines.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from basketlab.operators.levels import frequent_sets
 from basketlab.workspace import cut_lineage
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
@@ -42,17 +40,11 @@ def frequent_itemsets(
     """Every itemset in at least ``min_support`` of the baskets: ``items`` ascending, ``freq``.
 
     ``baskets`` holds one array of distinct items per basket; empty arrays count
-    towards N. The result is checkpointed into the shared folder, because the
-    fitted model recomputes the whole mining on every action otherwise.
+    towards N. ``num_partitions`` spreads the baskets over that many tasks.
     """
-    fp = FPGrowth(itemsCol=items_col, minSupport=min_support, minConfidence=0.0)
     if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(baskets.select(items_col))
-    itemsets = model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq")
-    )
-    return cut_lineage(itemsets)
+        baskets = baskets.repartition(num_partitions)
+    return frequent_sets(baskets, items_col, min_support * count_baskets(baskets))
 
 
 def mine(

@@ -39,7 +39,7 @@ def aisle_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     They show which shelves customers combine where single products are too rare for rules.
     """
     aisle_of = read_products(spark, data_dir).select("product_id", "aisle_id")
-    lines = read_order_lines(spark, data_dir).select("order_id", "product_id").distinct()
+    lines = read_order_lines(spark, data_dir).select("order_id", "product_id")
     shelves = lines.join(aisle_of, "product_id", "left").select("order_id", F.col("aisle_id").alias("product_id"))
     itemsets, n = mining.mine(build_baskets(shelves), AISLE_MIN_SUPPORT)
     rules = cut_lineage(mining.confidence_rules(itemsets, n, MIN_CONFIDENCE))

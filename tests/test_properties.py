@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from basketlab.operators import mining
+from basketlab.operators import levels, mining
 from basketlab.operators.ranking import rank_rows, top_k_per_group
 
 baskets_strategy = st.lists(
@@ -44,6 +44,13 @@ def test_itemsets_equal_brute_force(spark, baskets, min_support):
     assert got == brute_force_itemsets(baskets, min_support)
 
 
+def test_counts_add_up_over_blocks_of_baskets(spark, monkeypatch):
+    monkeypatch.setattr(levels, "BLOCK_BYTES", 1)
+    baskets = [[i % 3, 3 + i % 2, 5, 6 + i % 7] for i in range(500)]
+    itemsets, _ = mining.mine(to_frame(spark, baskets, 2), 0.02)
+    assert {tuple(r["items"]): r["freq"] for r in itemsets.collect()} == brute_force_itemsets(baskets, 0.02)
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(baskets=baskets_strategy)
 def test_rules_equal_brute_force_and_lift_is_symmetric(spark, baskets):
