@@ -64,13 +64,16 @@ class KeyedTable:
         done = spark.range(1).select(F.lit(int(epoch_id)).cast("long").alias(_EPOCH))
         done.write.mode("append").parquet(f"{self.path}/complete")
 
-    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, where: Column | None = None, before: int | None = None) -> DataFrame:
         """The current rows: the latest version of each key, deletions removed.
 
         ``where`` is a condition on ``partition_by`` columns; other partitions aren't read.
+        ``before`` leaves out what that micro-batch, not yet compacted, and later ones wrote.
         """
         since = self._snapshot_epoch(spark)
         versions = spark.read.parquet(f"{self.path}/changes").where(F.col(_EPOCH) > since)
+        if before is not None:
+            versions = versions.where(F.col(_EPOCH) < before)
         snapshot = _stored(spark, self._snapshot_path(since)) if since >= 0 else None
         if snapshot is not None:
             versions = versions.unionByName(snapshot.withColumn(_EPOCH, F.lit(since)))
@@ -84,9 +87,17 @@ class KeyedTable:
             *self.keys, *[F.col("_v")[c].alias(c) for c in values if c != _DELETED]
         )
 
+    def changes(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
+        """The rows that micro-batch ``epoch_id`` wrote, deletions included; None if there are none."""
+        return _stored(spark, f"{self.path}/changes/{_EPOCH}={int(epoch_id)}")
+
     def exists(self, spark: SparkSession) -> bool:
         return _stored(spark, f"{self.path}/changes") is not None
 
+    def is_compacted(self, spark: SparkSession, epoch_id: int) -> bool:
+        """Whether a complete snapshot covers micro-batch ``epoch_id``."""
+        return self._snapshot_epoch(spark) >= epoch_id
+
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
 

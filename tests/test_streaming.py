@@ -70,6 +70,24 @@ def test_stream_order_summary_and_support(spark, tables, tmp_path):
     assert diff(support.read(spark).select("product_id", "baskets").collect(), product_baskets(lines).collect()) == []
 
 
+def test_streams_keep_one_row_of_state_per_order(spark, tmp_path):
+    rows = [(order, product, product, 1) for order in range(5) for product in range(1, 21)]
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "src"))
+    jobs_and_keys = [(jobs.maintain_order_summary, "order_id"), (jobs.maintain_product_support, "product_id")]
+    for i, (maintain, key) in enumerate(jobs_and_keys):
+        query = maintain(jobs.line_stream(spark, str(tmp_path / "src")), KeyedTable(str(tmp_path / f"t{i}"), [key]), str(tmp_path / f"cp{i}"))
+        query.awaitTermination()
+        assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [5]
+
+
+def test_replayed_batch_adds_no_product_twice(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "t"), ["product_id"], compact_every=2)
+    for epoch, baskets in enumerate([3, 5, 8]):
+        table.write_batch(spark.createDataFrame([(1, baskets)], "product_id long, baskets long"), epoch)
+    assert [r["baskets"] for r in table.read(spark, before=2).collect()] == [5]
+    assert table.is_compacted(spark, 1) and not table.is_compacted(spark, 2)
+
+
 def test_stream_ingest_exactly_once(spark, tables, tmp_path):
     _, lines = tables
 
