@@ -18,19 +18,13 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from basketlab.operators.levels import frequent_sets
+from basketlab.operators.levels import basket_blocks, frequent_sets, line_blocks
 from basketlab.workspace import cut_lineage
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 
 
-def count_baskets(baskets: DataFrame) -> int:
-    """N, the number of baskets, empty ones included."""
-    return baskets.count()
-
-
 def frequent_itemsets(
     baskets: DataFrame,
     min_support: float = 0.01,
@@ -42,9 +36,7 @@ def frequent_itemsets(
     ``baskets`` holds one array of distinct items per basket; empty arrays count
     towards N. ``num_partitions`` spreads the baskets over that many tasks.
     """
-    if num_partitions:
-        baskets = baskets.repartition(num_partitions)
-    return frequent_sets(baskets, items_col, min_support * count_baskets(baskets))
+    return mine(baskets, min_support, items_col, num_partitions)[0]
 
 
 def mine(
@@ -53,17 +45,23 @@ def mine(
     items_col: str = "items",
     num_partitions: int | None = None,
 ) -> tuple[DataFrame, int]:
-    """Frequent itemsets and N from one materialisation of the baskets.
+    """Frequent itemsets and N from one reading of the baskets.
 
     An itemset is frequent when held by at least ``min_support`` of the baskets.
     """
-    cached = baskets.select(items_col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = count_baskets(cached)
-        itemsets = frequent_itemsets(cached, min_support, items_col, num_partitions)
-    finally:
-        cached.unpersist()
-    return itemsets, n
+    if num_partitions:
+        baskets = baskets.repartition(num_partitions)
+    return frequent_sets(basket_blocks(baskets, items_col), min_support)
+
+
+def mine_lines(lines: DataFrame, min_support: float = 0.01, num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """The same from order lines, ``order_id, product_id``: each order's products are a basket.
+
+    An order without any product is an empty basket. Only lines of products that can be
+    frequent are dealt by order, and they are packed before that.
+    """
+    n = lines.select("order_id").distinct().count()
+    return frequent_sets(line_blocks(lines, min_support * n, num_partitions), min_support, n)
 
 
 def frequent_pairs(lines: DataFrame, min_support: float) -> tuple[DataFrame, int]:

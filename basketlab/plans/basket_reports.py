@@ -39,8 +39,7 @@ APPROX_MIN_SUPPORT = 0.0105
 
 
 def _mined(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT):
-    lines = read_order_lines(spark, data_dir)
-    return mining.mine(basket_ops.build_baskets(lines), min_support)
+    return mining.mine_lines(read_order_lines(spark, data_dir), min_support)
 
 
 def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,10 +220,7 @@ def train_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     the rule's itemset is not frequent in the prior orders). Train itemsets
     need 5% of the train baskets.
     """
-    train_itemsets, train_n = mining.mine(
-        basket_ops.build_baskets(read_train_lines(spark, data_dir)),
-        TRAIN_MIN_SUPPORT,
-    )
+    train_itemsets, train_n = mining.mine_lines(read_train_lines(spark, data_dir), TRAIN_MIN_SUPPORT)
     prior_itemsets, prior_n = _mined(spark, data_dir)
     rules = mining.confidence_rules(train_itemsets, train_n, MIN_CONFIDENCE)
     compared = mining.rules_carry_over(rules, prior_itemsets, prior_n)
