@@ -28,7 +28,7 @@ LINK_MIN_LIFT = 2
 
 def history_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Confidence rules of the order history, and the counts of their products."""
-    itemsets, n = mining.mine(build_baskets(read_order_lines(spark, data_dir)), MIN_SUPPORT)
+    itemsets, n = mining.mine_lines(read_order_lines(spark, data_dir), MIN_SUPPORT)
     singles = itemsets.where(F.size("items") == 1).select(F.element_at("items", 1).alias("product_id"), "freq")
     return cut_lineage(mining.confidence_rules(itemsets, n, MIN_CONFIDENCE)), singles
 
@@ -49,7 +49,7 @@ def aisle_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def significant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence rules that chance doesn't explain, with at most 5% false discoveries."""
-    itemsets, n = mining.mine(build_baskets(read_order_lines(spark, data_dir)), MIN_SUPPORT)
+    itemsets, n = mining.mine_lines(read_order_lines(spark, data_dir), MIN_SUPPORT)
     rules = mining.confidence_rules(itemsets, n, MIN_CONFIDENCE, keep_counts=True)
     return significance.significant_rules(rules, n).select(*mining.RULE_COLUMNS, "log10_p")
 
@@ -92,7 +92,7 @@ def updated_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     covered = _covered(spark, path)
     if covered != both:
         if covered != old:
-            itemsets, n = mining.mine(build_baskets(history), MIN_SUPPORT)
+            itemsets, n = mining.mine_lines(history, MIN_SUPPORT)
             saved = with_basket_count(itemsets, n)
             _save(saved.withColumn("old_freq", F.col("freq")), path, old)
         saved = cut_lineage(spark.read.parquet(path))
