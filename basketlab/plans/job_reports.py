@@ -6,9 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.operators.baskets import build_baskets
 from basketlab.operators.features import user_features
-from basketlab.operators.mining import confidence_rules, mine
+from basketlab.operators.mining import confidence_rules, mine_lines
 from basketlab.plans.basket_job import basket_analysis, support_analysis
 from basketlab.plans.basket_reports import CONFIDENCE_RULES_CTE, RULE_MEASURES_SQL, named_sql
 from basketlab.plans.itemset_sql import itemset_ctes
@@ -110,7 +109,7 @@ def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets, frequent itemsets, confidence rules and clustered users at the defaults."""
     lines = read_order_lines(spark, data_dir)
-    itemsets, n = mine(build_baskets(lines), 0.01)
+    itemsets, n = mine_lines(lines, 0.01)
     n_itemsets = itemsets.count()
     n_rules = confidence_rules(itemsets, n, 0.1).count()
     users = user_features(read_orders(spark, data_dir), lines).agg(
