@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.operators.baskets import build_baskets, first_orders
+from basketlab.operators.baskets import first_orders
 from basketlab.operators.mining import (
     MEASURE_COLUMNS,
     RULE_COLUMNS,
     confidence_rules,
-    mine,
+    mine_lines,
     rule_measures,
     with_support,
 )
@@ -72,7 +72,7 @@ def basket_analysis(
     ``<output_dir>/rules``.
     """
     sample = first_orders(lines, n_orders)
-    itemsets, n = mine(build_baskets(sample), min_support, num_partitions=num_partitions)
+    itemsets, n = mine_lines(sample, min_support, num_partitions)
     if min_lift is not None:
         rules = rule_measures(itemsets, n, min_lift).select(
             "antecedent", "consequent", *MEASURE_COLUMNS
@@ -120,7 +120,7 @@ def support_analysis(
     itemset, and the ``top_n`` itemsets by support are reported.
     """
     sample = first_orders(lines, n_orders)
-    itemsets, n = mine(build_baskets(sample), min_support, num_partitions=num_partitions)
+    itemsets, n = mine_lines(sample, min_support, num_partitions)
     supported = with_support(itemsets, n)
     named_itemsets = cut_lineage(
         name_arrays(supported, "items", products).select("items", "support", "items_named")
