@@ -9,7 +9,7 @@ import pytest
 from basketlab.operators.silhouette import silhouettes
 from basketlab.plans import segment_studies
 from basketlab.sources import read_order_lines, read_orders
-from basketlab.sources.dataset import purchase_history, read_dataset
+from basketlab.sources.dataset import Dataset, purchase_history, read_dataset
 
 from .compare import diff
 
@@ -83,3 +83,13 @@ def test_published_files_make_one_table_of_purchases(spark, tmp_path):
         ("train", 2, 3): (1, 1, None, None, 1, None, None, "BAKERY"),
         ("train", 1, 1): (1, 0, 7, "prior", 1, pan, " Käse, frisch", ""),
     }
+
+
+def test_a_common_product_does_not_gather_its_lines_in_one_task(spark):
+    lines = spark.createDataFrame([(order, 1, 1, 0) for order in range(9)], "order_id long, product_id long, add_to_cart_order short, reordered byte")
+    orders = spark.createDataFrame([(1, 2, "prior", 3)], "order_id long, user_id long, eval_set string, order_number short")
+    products = spark.createDataFrame([(1, "Bag", 1, 1)], "product_id long, product_name string, aisle_id long, department_id long")
+    aisles, departments = (spark.createDataFrame([(1, c)], f"{c}_id long, {c} string") for c in ("aisle", "department"))
+    loaded = purchase_history(Dataset(orders, lines, lines, products, aisles, departments))
+    assert "hashpartitioning(product_id" not in loaded._jdf.queryExecution().executedPlan().toString()
+    assert [r.product_name for r in loaded.collect()] == ["Bag"] * 18
