@@ -80,6 +80,14 @@ def test_streams_keep_one_row_of_state_per_order(spark, tmp_path):
         assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [5]
 
 
+def test_streams_keep_orders_on_disk(spark, tmp_path):
+    spark.createDataFrame([(1, 1, 1, 0)], ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "src"))
+    query = jobs.maintain_product_support(jobs.line_stream(spark, str(tmp_path / "src")), KeyedTable(str(tmp_path / "t"), ["product_id"]), str(tmp_path / "cp"))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert not set(jobs.STATE_ON_DISK) & set(spark.conf.getAll)  # other streams of the session keep their own
+
+
 def test_replayed_batch_adds_no_product_twice(spark, tmp_path):
     table = KeyedTable(str(tmp_path / "t"), ["product_id"], compact_every=2)
     for epoch, baskets in enumerate([3, 5, 8]):
