@@ -21,7 +21,7 @@ from basketlab.workspace import work_path
 
 # Bumped whenever a job's state or table layout changes, so that a checkpoint
 # written by an older layout is never resumed by newer code.
-STREAM_LAYOUT = "v5"
+STREAM_LAYOUT = "v6"
 
 
 def stream_folder(spark: SparkSession, name: str, data_dir: str) -> str:

@@ -10,6 +10,8 @@ a stop yields the same tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,16 +63,18 @@ def broken_rules(rules: list[tuple[str, Column]]) -> Column:
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
+def keeps_rules(rules: list[tuple[str, Column]]) -> Column:
+    """Whether a row breaks no rule; cheaper than naming the broken ones."""
+    return reduce(and_, [F.coalesce(cond, F.lit(False)) for _, cond in rules])
+
+
 def split_valid(
     raw: DataFrame, rules: list[tuple[str, Column]], dedupe: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with a ``broken_rules`` column)."""
-    checked = raw.withColumn("broken_rules", broken_rules(rules))
-    valid = checked.where(F.size("broken_rules") == 0).drop("broken_rules")
-    if dedupe:
-        valid = valid.distinct()
-    quarantine = checked.where(F.size("broken_rules") > 0)
-    return valid, quarantine
+    valid = raw.where(keeps_rules(rules))
+    quarantine = raw.where(~keeps_rules(rules)).withColumn("broken_rules", broken_rules(rules))
+    return valid.distinct() if dedupe else valid, quarantine
 
 
 @dataclass

@@ -21,7 +21,7 @@ _DELETED = "_deleted"
 _EPOCH = "epoch"
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there."""
     try:
         return spark.read.parquet(path)
@@ -74,7 +74,7 @@ class KeyedTable:
         versions = spark.read.parquet(f"{self.path}/changes").where(F.col(_EPOCH) > since)
         if before is not None:
             versions = versions.where(F.col(_EPOCH) < before)
-        snapshot = _stored(spark, self._snapshot_path(since)) if since >= 0 else None
+        snapshot = stored_table(spark, self._snapshot_path(since)) if since >= 0 else None
         if snapshot is not None:
             versions = versions.unionByName(snapshot.withColumn(_EPOCH, F.lit(since)))
         if where is not None:
@@ -89,10 +89,10 @@ class KeyedTable:
 
     def changes(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
         """The rows that micro-batch ``epoch_id`` wrote, deletions included; None if there are none."""
-        return _stored(spark, f"{self.path}/changes/{_EPOCH}={int(epoch_id)}")
+        return stored_table(spark, f"{self.path}/changes/{_EPOCH}={int(epoch_id)}")
 
     def exists(self, spark: SparkSession) -> bool:
-        return _stored(spark, f"{self.path}/changes") is not None
+        return stored_table(spark, f"{self.path}/changes") is not None
 
     def is_compacted(self, spark: SparkSession, epoch_id: int) -> bool:
         """Whether a complete snapshot covers micro-batch ``epoch_id``."""
@@ -106,5 +106,5 @@ class KeyedTable:
 
     def _snapshot_epoch(self, spark: SparkSession) -> int:
         """Last micro-batch that a complete snapshot covers; -1 if there is none."""
-        complete = _stored(spark, f"{self.path}/complete")
+        complete = stored_table(spark, f"{self.path}/complete")
         return -1 if complete is None else complete.agg(F.max(_EPOCH)).first()[0]

@@ -119,6 +119,17 @@ def test_stream_ingest_exactly_once(spark, tables, tmp_path):
     ).count()
 
 
+def test_stream_ingest_keeps_no_state_and_adds_no_copy(spark, tmp_path):
+    rows, table = [(1, 1, 1, 0), (1, 2, 2, None), (2, 1, 1, 1)], str(tmp_path / "t")
+    for new in (rows, rows[1:] + [(1, 3, 3, 0)], [(3, None, 1, 0)]):
+        spark.createDataFrame(new * 2, ORDER_LINES_SCHEMA).write.mode("append").parquet(str(tmp_path / "src"))
+        query, other = jobs.ingest_lines(jobs.line_stream(spark, str(tmp_path / "src")), table, str(tmp_path / "q"), str(tmp_path / "cp"))
+        query.awaitTermination()
+        other.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+    assert sorted(map(str, map(tuple, spark.read.parquet(table).collect()))) == sorted(map(str, rows + [(1, 3, 3, 0)]))
+
+
 def test_stream_user_features_orders_after_lines(spark, tables, tmp_path):
     orders, lines = tables
     table = KeyedTable(str(tmp_path / "features"), ["user_id"])
