updated_itemsets: read the history once for all larger itemsets

Symptom: Bringing saved itemsets up to date reads the order history again for every itemset size, also where nothing has to be counted.
Evidence: Over 21 million lines the job read 193.6 million rows, nine times the history, and wrote 1,061 MB of shuffle. Each size dealt all lines by product to find those of a few products, and the gains of itemsets were summed up twice.
Fix: Baskets of frequent products are built once and kept on disk for all sizes, the few products are sent to the tasks instead of dealing the lines, gains are summed up once together with the saved counts, and a size without new candidates reads nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1354 -> 1066 s, shuffle 11.23 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 5.31 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 606 -> 606 MB; at 6 GB of input CPU 5872 -> 3674 s, shuffle 58.13 -> 20.14 GB, spill 0.85 -> 0.85 GB, read 33.06 -> 30.24 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 572 -> 572 MB; with hot keys, at 1 GB of input CPU 1406 -> 991 s, shuffle 8.90 -> 2.99 GB, spill 0.21 -> 0.05 GB, read 6.22 -> 5.41 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 2115 -> 1980 MB.

@@ -3,16 +3,18 @@
 A basket can only gain products, so an itemset's count grows by the baskets that hold it now
 and didn't before, all of which have new lines. An itemset that wasn't frequent can only have
 become so if it gained more than its share of the new baskets. Only such candidates are counted
-in the history again; nothing is mined there.
+in the history again; nothing is mined there. The history is read once for single products and
+once for all larger sets, whose baskets of frequent products are kept on disk meanwhile.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from basketlab.operators.baskets import build_baskets
-from basketlab.operators.containment import sets_in_baskets
+from basketlab.operators.containment import BROADCAST_SETS, sets_in_baskets
 from basketlab.workspace import cut_lineage
 
 
@@ -39,8 +41,7 @@ def update_itemsets(saved: DataFrame, history: DataFrame, new_lines: DataFrame,
     counted = _Counts(saved, history, min_support, n_old, n_new)
 
     bought = after.where(F.col("product_id").isNotNull())
-    gained = F.sum(F.col("is_new").cast("long")).alias("gain")
-    frequent = counted.frequent(1, bought.groupBy(F.array("product_id").alias("items")).agg(gained))
+    frequent = counted.frequent(1, bought.select(F.array("product_id").alias("items"), "is_new"))
     counted.product_counts = frequent.select(F.element_at("items", 1).alias("product_id"), "freq")
     levels = [frequent]
     kept = bought.join(counted.product_counts, "product_id", "left_semi").groupBy("order_id")
@@ -48,10 +49,13 @@ def update_itemsets(saved: DataFrame, history: DataFrame, new_lines: DataFrame,
     # Itemsets that the touched baskets hold, each with the basket's products after its last one.
     held = kept.agg(products).select(F.array().cast("array<bigint>").alias("items"), F.lit(False).alias("is_new"), "later")
     held = _extended(held)
-    while not frequent.isEmpty():
-        held = cut_lineage(_extended(held.join(frequent.select("items"), "items", "left_semi")))
-        frequent = counted.frequent(len(levels) + 1, held.groupBy("items").agg(gained))
-        levels.append(frequent)
+    try:
+        while not frequent.isEmpty():
+            held = cut_lineage(_extended(held.join(frequent.select("items"), "items", "left_semi")))
+            frequent = counted.frequent(len(levels) + 1, held)
+            levels.append(frequent)
+    finally:
+        counted.close()
     everything = [([], n_old + n_new, n_old)]
     result = saved.sparkSession.createDataFrame(everything, "items array<bigint>, freq bigint, old_freq bigint")
     for level in levels:
@@ -77,26 +81,45 @@ class _Counts:
         self._history, self._least = history, min_support * float(n_old + n_new)
         # A little below the bound, so that rounding loses no candidate.
         self._least_gain = min_support * n_new * (1 - 1e-9)
-        self.product_counts = None
-
-    def frequent(self, size: int, gains: DataFrame) -> DataFrame:
-        """``items, freq, old_freq`` of the frequent itemsets of this size; ``gains`` has ``items, gain``."""
-        saved = self._saved.where(F.size("items") == size)
-        known = saved.join(gains, "items", "left").select("items", "old_freq", F.coalesce("gain", F.lit(0)).alias("gain"))
-        risen = gains.where((F.col("gain") > 0) & (F.col("gain") >= self._least_gain)).join(saved, "items", "left_anti")
-        risen = cut_lineage(risen)
-        old = self._counted_again(risen.select("items"))
-        found = risen.join(old, "items", "left").select("items", F.coalesce("old_freq", F.lit(0)).alias("old_freq"), "gain")
-        all_counts = known.unionByName(found).withColumn("freq", F.col("old_freq") + F.col("gain"))
+        self.product_counts = self._baskets = None
+
+    def frequent(self, size: int, held: DataFrame) -> DataFrame:
+        """``items, freq, old_freq`` of the frequent itemsets of this size.
+
+        ``held`` has ``items, is_new`` for each touched basket and itemset in it.
+        """
+        gains = held.select("items", F.col("is_new").cast("long").alias("gain"), F.lit(None).cast("long").alias("old_freq"))
+        saved = self._saved.where(F.size("items") == size).select("items", F.lit(0).cast("long").alias("gain"), "old_freq")
+        counts = gains.union(saved).groupBy("items").agg(F.sum("gain").alias("gain"), F.max("old_freq").alias("old_freq"))
+        risen = (F.col("gain") > 0) & (F.col("gain") >= self._least_gain)
+        counts = cut_lineage(counts.where(F.col("old_freq").isNotNull() | risen))
+        unknown = counts.where(F.col("old_freq").isNull()).select("items")
+        if not unknown.isEmpty():
+            old_freq = F.coalesce("old_freq", "counted", F.lit(0)).alias("old_freq")
+            counts = counts.join(self._counted_again(unknown), "items", "left").select("items", "gain", old_freq)
+        all_counts = counts.withColumn("freq", F.col("old_freq") + F.col("gain"))
         return cut_lineage(all_counts.where(F.col("freq") >= F.lit(self._least)).select("items", "freq", "old_freq"))
 
+    def close(self) -> None:
+        """Frees the kept baskets."""
+        if self._baskets is not None:
+            self._baskets.unpersist()
+
     def _counted_again(self, itemsets: DataFrame) -> DataFrame:
-        products = itemsets.select(F.explode("items").alias("product_id")).distinct()
-        lines = self._history.join(products, "product_id", "left_semi").select("order_id", "product_id")
+        """``items, counted``: in how many of the history's baskets each itemset is, for those in any."""
         if self.product_counts is None:  # single products
+            lines = self._lines_of(itemsets.select(F.element_at("items", 1).alias("product_id")))
             counts = lines.distinct().groupBy(F.array("product_id").alias("items"))
         else:
+            if self._baskets is None:
+                baskets = build_baskets(self._lines_of(self.product_counts.select("product_id")))
+                self._baskets = baskets.where(F.size("items") > 1).persist(StorageLevel.DISK_ONLY)
             sets = itemsets.select(F.col("items").alias("itemset"))
-            held = sets_in_baskets(build_baskets(lines), sets, "itemset", self.product_counts)
+            held = sets_in_baskets(self._baskets, sets, "itemset", self.product_counts)
             counts = held.groupBy(F.col("itemset").alias("items"))
-        return counts.agg(F.count("*").alias("old_freq"))
+        return counts.agg(F.count("*").alias("counted"))
+
+    def _lines_of(self, products: DataFrame) -> DataFrame:
+        if products.count() <= BROADCAST_SETS:
+            products = F.broadcast(products)
+        return self._history.join(products, "product_id", "left_semi").select("order_id", "product_id")

@@ -68,6 +68,23 @@ def test_updated_itemsets_equal_mining_anew(spark, new_orders):
     assert got == {items: (freq, sum(set(items) <= basket for basket in before)) for items, freq in expected.items()}
 
 
+def test_update_reads_the_history_once_for_all_larger_itemsets(spark):
+    # Products 1 to 4 are frequent before, sets of them only with the new orders.
+    history = spark.createDataFrame([(i, 1 + i % 4) for i in range(40)], LINES)
+    new = spark.createDataFrame([(i, p) for i in range(40, 60) for p in (1, 2, 3, 4, 5)], LINES)
+    itemsets, n = mine(build_baskets(history), 0.2)
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    got = update_itemsets(with_basket_count(itemsets, n), history.mapInArrow(counted, LINES), new, 0.2)
+    assert got.count() == 2**5  # with the empty set
+    assert rows.value == 3 * 40  # baskets with new lines, single products, larger sets
+
+
 def test_pairs_of_a_very_large_basket(spark):
     lines = spark.range(1500).selectExpr("1L AS order_id", "id AS product_id").union(spark.createDataFrame([(2, 1), (2, 2)], LINES))
     itemsets, n = frequent_pairs(lines, 0.9)
