@@ -3,7 +3,8 @@
 Without a transactional table format, upserts are stored merge-on-read: every
 micro-batch writes its changed rows (and deletions, as tombstones) into its
 own ``changes/epoch=<id>`` folder, and a read keeps the latest version of each
-key. A micro-batch that is replayed after a failure overwrites its own folder
+key. Rows of a single micro-batch or snapshot are read as they are, without
+grouping them by key. A micro-batch that is replayed after a failure overwrites its own folder
 with the same rows, so replays never double anything.
 
 Every so many micro-batches the current rows are written as a snapshot, and
@@ -43,7 +44,7 @@ class KeyedTable:
     def write_batch(
         self, upserts: DataFrame, epoch_id: int, deletes: DataFrame | None = None
     ) -> None:
-        """Writes the upserted rows and deleted keys of one micro-batch."""
+        """Writes the upserted rows and deleted keys of one micro-batch, each key once."""
         batch = upserts.withColumn(_DELETED, F.lit(False))
         if deletes is not None:
             gone = deletes.select(*self.keys, *self.partition_by).withColumn(_DELETED, F.lit(True))
@@ -71,21 +72,23 @@ class KeyedTable:
         ``before`` leaves out what that micro-batch, not yet compacted, and later ones wrote.
         """
         since = self._snapshot_epoch(spark)
-        versions = spark.read.parquet(f"{self.path}/changes").where(F.col(_EPOCH) > since)
+        changes = spark.read.parquet(f"{self.path}/changes")
+        batches = {int(file.rsplit(f"/{_EPOCH}=", 1)[1].split("/")[0]) for file in changes.inputFiles()}
+        versions = changes.where(F.col(_EPOCH) > since)
+        sources = sum(since < batch and (before is None or batch < before) for batch in batches)
         if before is not None:
             versions = versions.where(F.col(_EPOCH) < before)
         snapshot = stored_table(spark, self._snapshot_path(since)) if since >= 0 else None
         if snapshot is not None:
             versions = versions.unionByName(snapshot.withColumn(_EPOCH, F.lit(since)))
+            sources += 1
         if where is not None:
             versions = versions.where(where)
         values = [c for c in versions.columns if c not in self.keys and c != _EPOCH]
-        latest = versions.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(_EPOCH)).alias("_v")
-        )
-        return latest.where(~F.col("_v")[_DELETED]).select(
-            *self.keys, *[F.col("_v")[c].alias(c) for c in values if c != _DELETED]
-        )
+        if sources > 1:
+            latest = F.max_by(F.struct(*values), F.col(_EPOCH)).alias("_v")
+            versions = versions.groupBy(*self.keys).agg(latest).select(*self.keys, "_v.*")
+        return versions.where(~F.col(_DELETED)).select(*self.keys, *[c for c in values if c != _DELETED])
 
     def changes(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
         """The rows that micro-batch ``epoch_id`` wrote, deletions included; None if there are none."""

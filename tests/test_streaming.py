@@ -188,3 +188,17 @@ def test_compacted_table_reads_the_same(spark, tmp_path):
     assert seen == [[(1, "a"), (2, "b")], [(1, "c")], [(3, "d")], [(2, "e"), (3, "d")]]
     snapshot = spark.read.parquet(str(tmp_path / "t" / "snapshots" / "3"))
     assert sorted(map(tuple, snapshot.select("k", "v").collect())) == seen[-1]
+
+
+def test_rows_of_one_batch_are_read_without_a_shuffle(spark, tmp_path, capsys):
+    table = KeyedTable(str(tmp_path / "epoch=9" / "t"), ["k"], partition_by=["part"], compact_every=3)
+    batches = [([(None, "a", 0), (2, None, 1)], [(3, 1)]), ([(2, "b", 1)], [(None, 0)]), ([(3, "c", 1)], [])]
+    expected = [{(None, "a", 0), (2, None, 1)}, {(2, "b", 1)}, {(2, "b", 1), (3, "c", 1)}]
+    for epoch, (rows, gone) in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, "k int, v string, part int"), epoch, spark.createDataFrame(gone, "k int, part int"))
+        found = table.read(spark)
+        assert {tuple(r) for r in found.collect()} == expected[epoch]
+        found.explain()
+        # Only the second read has two versions of a key to choose from; the third has a snapshot.
+        assert ("Exchange" in capsys.readouterr().out) == (epoch == 1)
+    assert {tuple(r) for r in table.read(spark, F.col("part") == 0).collect()} == set()
